@@ -1,0 +1,89 @@
+"""A table that keeps every version it has been through.
+
+Plain Parquet has no transaction log, so a :class:`VersionedTable` keeps one
+folder per committed version (``v=<n>``) next to an append-only log of
+operations.  A version's folder is written once and never rewritten; reading
+an old version reads its folder, and the history is the log.  Version 0 is
+the table as created.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = (
+    "version BIGINT, timestamp TIMESTAMP, operation STRING, batch_date STRING, "
+    "rows_inserted BIGINT, rows_updated BIGINT, rows_deleted BIGINT, status STRING"
+)
+
+
+class VersionNotFound(ValueError):
+    pass
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self._latest: int | None = None
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v={version}"
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/_log"
+
+    def history(self) -> DataFrame:
+        """Every committed version, newest first."""
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy(F.desc("version"))
+
+    def latest_version(self) -> int | None:
+        if self._latest is None:
+            try:
+                row = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).agg(F.max("version")).first()
+            except Exception:
+                return None
+            self._latest = row[0]
+        return self._latest
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stood after ``version`` (default: the latest)."""
+        latest = self.latest_version()
+        if latest is None:
+            raise VersionNotFound(f"{self.path} has no versions")
+        if version is None:
+            version = latest
+        if version < 0 or version > latest:
+            raise VersionNotFound(f"version {version} is outside 0..{latest}")
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.parquet(self._version_path(version))
+
+    def commit(self, df: DataFrame, operation: str, batch_date: str | None = None,
+               inserted: int = 0, updated: int = 0, deleted: int = 0, status: str = "committed",
+               at: _dt.datetime | None = None) -> int:
+        """Write ``df`` as the next version and log the operation; returns the version."""
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
+        df.write.mode("errorifexists").parquet(self._version_path(version))
+        self._log(version, operation, batch_date, inserted, updated, deleted, status, at)
+        return version
+
+    def commit_unchanged(self, operation: str, batch_date: str | None = None, status: str = "rejected",
+                         at: _dt.datetime | None = None) -> int:
+        """Take a version that changes nothing (a rejected batch)."""
+        latest = self.latest_version()
+        previous = self.read(latest)
+        return self.commit(previous, operation, batch_date, status=status, at=at)
+
+    def _log(self, version, operation, batch_date, inserted, updated, deleted, status, at) -> None:
+        at = at or _dt.datetime.now(_dt.timezone.utc)
+        row = [(version, at, operation, batch_date, inserted, updated, deleted, status)]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._latest = version
