@@ -15,7 +15,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -56,3 +56,16 @@ def run_time() -> _dt.datetime:
     """One load time per run, shared by every row and table the run writes."""
     now = _dt.datetime.now(_dt.timezone.utc)
     return now.replace(microsecond=(now.microsecond // 1000) * 1000)
+
+
+def materialize(spark: SparkSession, df: DataFrame, lake: Lake) -> DataFrame:
+    """Cut ``df``'s lineage, e.g. before it overwrites what it was read from.
+
+    Uses a reliable checkpoint in the cluster's checkpoint folder when one is
+    set, otherwise a staged copy under the lake.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = lake.path("_staging", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

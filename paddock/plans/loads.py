@@ -24,7 +24,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.lake import Lake, new_lake, run_time
+from paddock.lake import Lake, materialize, new_lake, run_time
 from paddock.operators.changes import conflicting_keys, lowest_id_per_key, upsert
 from paddock.operators.chunks import accepted_drops, latest_drop_rows, upsert_run
 from paddock.operators.current import current_dimension, current_facts
@@ -55,19 +55,6 @@ def time_limit(spark: SparkSession, seconds: float):
         sc.setLocalProperty("spark.jobGroup.id", None)
 
 
-def materialize(spark: SparkSession, df: DataFrame, lake: Lake) -> DataFrame:
-    """Cut ``df``'s lineage before it overwrites what it was read from.
-
-    Uses a reliable checkpoint in the cluster's checkpoint folder when one is
-    set, otherwise a staged copy under the lake.
-    """
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = lake.path("_staging", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def select_drop(raw: DataFrame, feed: Feed, file_date: str | None) -> DataFrame:
     """The raw rows a load takes: one drop, or by default the latest snapshot of
     a dimension and every drop of a fact."""
