@@ -222,9 +222,9 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
         F.min("positionOrder").alias("po"))
     a = entries.select("raceId", "race_year", "constructorId", F.col("driverId").alias("driver_a"),
                        F.col("po").alias("po_a"))
-    b = entries.select("raceId", "constructorId", F.col("driverId").alias("driver_b"),
+    b = entries.select("raceId", "race_year", "constructorId", F.col("driverId").alias("driver_b"),
                        F.col("po").alias("po_b"))
-    pairs = a.join(b, ["raceId", "constructorId"]).filter(F.col("driver_a") < F.col("driver_b"))
+    pairs = a.join(b, ["raceId", "race_year", "constructorId"]).filter(F.col("driver_a") < F.col("driver_b"))
     return pairs.groupBy("race_year", F.col("constructorId").alias("constructor_id"), "driver_a",
                          "driver_b").agg(
         F.count(F.lit(1)).alias("races"),
