@@ -111,10 +111,12 @@ def refresh_layers(spark: SparkSession, data_dir: str, lake: Lake, at: _dt.datet
     sr.write.mode("overwrite").saveAsTable(f"{silver_db}.results")
     gold = gold_driver_wins(spark.table(f"{silver_db}.drivers"), spark.table(f"{silver_db}.results"))
     gold.write.mode("overwrite").saveAsTable(f"{gold_db}.driver_wins")
-    counts = [("bronze", bronze["drivers"]), ("bronze", bronze["results"]), ("silver", f"{silver_db}.drivers"),
-              ("silver", f"{silver_db}.results"), ("gold", f"{gold_db}.driver_wins")]
+    counts = [("bronze", "bronze_drivers", bronze["drivers"]), ("bronze", "bronze_results", bronze["results"]),
+              ("silver", "silver_drivers", f"{silver_db}.drivers"),
+              ("silver", "silver_results", f"{silver_db}.results"),
+              ("gold", "gold_driver_wins", f"{gold_db}.driver_wins")]
     parts = [spark.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count") for layer, t in counts]
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count") for layer, name, t in counts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

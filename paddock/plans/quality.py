@@ -18,8 +18,9 @@ from paddock.sources.tables import read_table
 
 def drop_diff(laps: DataFrame) -> DataFrame:
     """Per re-sent race and drop: lap keys added, removed, changed and unchanged against
-    the previous drop that carried the race."""
-    rows = laps.select("raceId", "driverId", "lap", "position", "time", "milliseconds", "file_date").distinct()
+    the previous drop that carried the race.  Rows without a race id belong to no race."""
+    rows = laps.filter(F.col("raceId").isNotNull()).select(
+        "raceId", "driverId", "lap", "position", "time", "milliseconds", "file_date").distinct()
     keyed = rows.groupBy("raceId", "file_date", "driverId", "lap").agg(
         F.array_sort(F.collect_set(F.struct("position", "time", "milliseconds"))).alias("_set"))
     sends = rows.select("raceId", "file_date").distinct()

@@ -7,7 +7,10 @@ import duckdb
 import pytest
 from conftest import rows
 
-from paddock.plans import analytics, explore, loads, reports
+import datetime as dt
+
+from paddock.plans import analytics, audit, catalog, changes, explore, loads, quality, reports
+from paddock.streaming import drops
 
 SQL_DIR = Path(reports.__file__).resolve().parent
 TABLES = ["circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying",
@@ -35,9 +38,43 @@ JOBS = {
     "join_anti": explore.join_anti_job,
     "dedupe_results": loads.dedupe_results_job,
     "count_by_group": analytics.count_by_group_job,
+    "dominant_drivers": reports.dominant_drivers_job,
+    "dominant_teams": reports.dominant_teams_job,
+    "dominant_teams_period": reports.dominant_teams_period_job,
+    "count_non_null": reports.count_non_null_job,
+    "filter_in": reports.filter_in_job,
+    "season_views": catalog.season_views_job,
+    "rank_in_partition": reports.rank_in_partition_job,
+    "season_champions": reports.season_champions_job,
+    "filter_like": explore.filter_like_job,
+    "filter_not_equal": explore.filter_not_equal_job,
+    "limit_rows": analytics.limit_rows_job,
+    "position_changes": analytics.position_changes_job,
+    "circuit_lap_records": analytics.circuit_lap_records_job,
+    "count_rows": loads.count_rows_job,
+    "distinct_batch_races": loads.distinct_batch_races_job,
+    "audit_log_report": audit.audit_log_report_job,
+    "load_duration_report": audit.load_duration_report_job,
+    "race_timestamp": explore.race_timestamp_job,
+    "delete_where": changes.delete_where_job,
+    "update_where": changes.update_where_job,
+    "refresh_dimension": loads.refresh_dimension_job,
+    "replace_race_partitions": loads.replace_race_partitions_job,
+    "overwrite_race_partitions": loads.overwrite_race_partitions_job,
+    "reconcile_load": loads.reconcile_load_job,
+    "stream_drop_ingest": drops.stream_drop_ingest_job,
+    "stream_lap_leaderboard": drops.stream_lap_leaderboard_job,
+    "drop_diff": quality.drop_diff_job,
 }
 
 
+def _plain(value):
+    """Aware timestamps as naive UTC, so both engines' values compare."""
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
 def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
@@ -62,7 +99,7 @@ def _close(a, b):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
-    got = rows(JOBS[name](spark, path))
-    expected = sorted((tuple(r) for r in duck(path).execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()),
-                      key=repr)
+    got = sorted((tuple(_plain(v) for v in r) for r in JOBS[name](spark, path).collect()), key=repr)
+    result = duck(path).execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
+    expected = sorted((tuple(_plain(v) for v in r) for r in result), key=repr)
     assert _close(got, expected), (name, got[:5], expected[:5])
