@@ -510,7 +510,8 @@ def reconcile_load(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
         ensure_database(spark, lake, "processed")
         path = lake.path("processed", feed.name)
         write_files(_rebalanced(curated, "race_id"), path, "race_id")
-        attach_table(spark, processed_table(lake, feed), path, partitioned=True)
+        attach_table(spark, processed_table(lake, feed), path, partitioned=True,
+                     partition_types={"race_id": "BIGINT"})
         held = spark.table(processed_table(lake, feed)).groupBy("file_date").agg(
             F.count(F.lit(1)).alias("table_rows"))
         sent = raw.groupBy("file_date").agg(F.count(F.lit(1)).alias("source_rows"))

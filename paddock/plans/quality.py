@@ -82,12 +82,20 @@ def reason_counts(flagged: DataFrame, feed: str) -> DataFrame:
         F.lit(feed).alias("feed"), "file_date", "reason", "bad_rows")
 
 
+def clean_rows(flagged: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that pass validation: one copy of every row with no reason but duplication."""
+    others = F.filter(F.col("reasons"), lambda r: r != "duplicate_row")
+    return flagged.filter(F.size(others) == 0).select(*columns)
+
+
 def validate_drops(spark: SparkSession, data_dir: str, lake: Lake, file_date: str | None = None) -> DataFrame:
-    """Flag every fact row of the chosen drops, write quarantined and clean rows, count reasons.
+    """Flag every fact row of the chosen drops, quarantine bad rows and count reasons.
 
     A row with no reason passes on; of n exact copies one passes (unless it has
     another reason) and n-1 are quarantined as duplicates.  Quarantined rows
-    are stored once with their number of copies, feed, drop and reasons.
+    are stored once with their number of copies, feed, drop and reasons.  The
+    flagged rows are written once (``<lake>/flagged/<feed>``); the clean rows
+    a load takes are :func:`clean_rows` over them, so they are not copied.
     """
     race_ids = read_table(spark, data_dir, "races").select("race_id")
     driver_ids = read_table(spark, data_dir, "drivers").select("driverId")
@@ -99,10 +107,7 @@ def validate_drops(spark: SparkSession, data_dir: str, lake: Lake, file_date: st
         flagged = flag_rows(rows, race_ids, driver_ids)
         flagged.write.mode("overwrite").parquet(lake.path("flagged", feed.name))
         flagged = spark.read.parquet(lake.path("flagged", feed.name))
-        others = F.filter(F.col("reasons"), lambda r: r != "duplicate_row")
-        passes = F.size(others) == 0
-        clean = flagged.filter(passes).select(*rows.columns)
-        clean.write.mode("overwrite").partitionBy("file_date").parquet(lake.path("validated", feed.name))
+        passes = F.size(F.filter(F.col("reasons"), lambda r: r != "duplicate_row")) == 0
         held = flagged.filter(~passes | (F.col("_copies") > 1)).select(
             *rows.columns, F.lit(feed.name).alias("feed"), "reasons",
             F.when(passes, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("copies"))

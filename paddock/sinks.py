@@ -61,18 +61,26 @@ def save_table(
 
 def attach_table(
     spark: SparkSession, table: str, path: str, fmt: str = "parquet", schema: str | None = None,
-    options: dict | None = None, partitioned: bool = False,
+    options: dict | None = None, partitioned: bool = False, partition_types: dict[str, str] | None = None,
 ) -> None:
     """Register files already at ``path`` as ``table`` without copying them.
 
     With no ``schema`` the schema is taken from storage.  Partitioned data has
     its folders discovered so every written partition is readable by name.
+    Folder names carry no type, so ``partition_types`` can declare the
+    partition columns' types (the data columns still come from the files).
     """
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"{k} {sql_string(str(v))}" for k, v in options.items()) + ")"
+    parts = ""
+    if partition_types and schema is None:
+        stored = spark.read.format(fmt).options(**(options or {})).load(path).schema
+        data = [f"`{f.name}` {f.dataType.simpleString()}" for f in stored if f.name not in partition_types]
+        schema = ", ".join(data + [f"`{k}` {v}" for k, v in partition_types.items()])
+        parts = " PARTITIONED BY (" + ", ".join(f"`{k}`" for k in partition_types) + ")"
     cols = f" ({schema})" if schema else ""
-    spark.sql(f"CREATE TABLE {quote(table)}{cols} USING {fmt}{opts} LOCATION {sql_string(path)}")
+    spark.sql(f"CREATE TABLE {quote(table)}{cols} USING {fmt}{opts}{parts} LOCATION {sql_string(path)}")
     if partitioned:
         spark.catalog.recoverPartitions(table)

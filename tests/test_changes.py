@@ -16,12 +16,12 @@ KEYS = ["race_id", "driver_id", "lap"]
 # a batch with two rows for one existing key (rejected), NULL keys, and a key new
 # to the target sent twice in one batch.
 BATCHES = [
-    ("d1", [(1, 1, 1, 100, "d1"), (1, 1, 2, 101, "d1"), (1, 2, 1, 102, "d1"), (1, 2, 1, 102, "d1"),
-            (2, 1, 1, 200, "d1"), (None, 1, 1, 5, "d1")]),
-    ("d2", [(1, 1, 1, 110, "d2"), (3, 1, 1, 300, "d2"), (None, 1, 1, 6, "d2")]),
-    ("d3", [(1, 1, 2, 120, "d3"), (1, 1, 2, 121, "d3")]),
-    ("d4", [(1, 2, 1, 130, "d4"), (4, 1, 1, 400, "d4"), (4, 1, 1, 401, "d4"), (2, 1, 1, 210, "d4")]),
-    ("d5", [(4, 1, 1, 410, "d5"), (1, 1, 2, 140, "d5")]),
+    ("2021-01-01", [(1, 1, 1, 100, "2021-01-01"), (1, 1, 2, 101, "2021-01-01"), (1, 2, 1, 102, "2021-01-01"), (1, 2, 1, 102, "2021-01-01"),
+            (2, 1, 1, 200, "2021-01-01"), (None, 1, 1, 5, "2021-01-01")]),
+    ("2021-01-02", [(1, 1, 1, 110, "2021-01-02"), (3, 1, 1, 300, "2021-01-02"), (None, 1, 1, 6, "2021-01-02")]),
+    ("2021-01-03", [(1, 1, 2, 120, "2021-01-03"), (1, 1, 2, 121, "2021-01-03")]),
+    ("2021-01-04", [(1, 2, 1, 130, "2021-01-04"), (4, 1, 1, 400, "2021-01-04"), (4, 1, 1, 401, "2021-01-04"), (2, 1, 1, 210, "2021-01-04")]),
+    ("2021-01-05", [(4, 1, 1, 410, "2021-01-05"), (1, 1, 2, 140, "2021-01-05")]),
 ]
 
 
@@ -49,7 +49,7 @@ def test_one_pass_upsert_equals_one_at_a_time(spark):
     later = [d for d, _ in BATCHES[1:]]
     accepted = accepted_drops(first, run, KEYS, later)
     assert [d for d, o in outcomes if o == "merged"] == accepted
-    assert "d3" not in accepted  # two rows for an existing key
+    assert "2021-01-03" not in accepted  # two rows for an existing key
     assert rows(upsert_run(first, run, KEYS, accepted)) == rows(expected)
 
 
@@ -71,7 +71,7 @@ def test_replacement_takes_latest_drop_per_race(spark):
     run = spark.createDataFrame([r for _, data in BATCHES for r in data], SCHEMA)
     got = rows(latest_drop_rows(run))
     # race 1 last came in d5, race 2 and 4 in d4 (4 also in d5), race 3 in d2; NULL race in d2
-    assert {(r[0], r[4]) for r in got} == {(1, "d5"), (2, "d4"), (3, "d2"), (4, "d5"), (None, "d2")}
+    assert {(r[0], r[4]) for r in got} == {(1, "2021-01-05"), (2, "2021-01-04"), (3, "2021-01-02"), (4, "2021-01-05"), (None, "2021-01-02")}
     assert len([r for r in got if r[0] == 1]) == 1
 
 
@@ -108,8 +108,8 @@ def test_versions_are_kept_and_bounded(spark):
     lake = new_lake(spark, "versions_test")
     table = VersionedTable(spark, lake.path("t"), "id BIGINT")
     table.commit(spark.createDataFrame([], "id BIGINT"), "CREATE")
-    table.commit(spark.createDataFrame([(1,), (2,)], "id BIGINT"), "MERGE", "d1", inserted=2)
-    table.commit_unchanged("MERGE", "d2")
+    table.commit(spark.createDataFrame([(1,), (2,)], "id BIGINT"), "MERGE", "2021-01-01", inserted=2)
+    table.commit_unchanged("MERGE", "2021-01-02")
     assert [r[0] for r in table.history().collect()] == [2, 1, 0]
     assert table.read(0).count() == 0 and table.read(1).count() == 2 and table.read(2).count() == 2
     with pytest.raises(VersionNotFound):
