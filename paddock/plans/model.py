@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.lake import Lake, new_lake
@@ -49,6 +48,26 @@ def feature_rows(results: DataFrame, races: DataFrame) -> DataFrame:
     return rows.fillna(0.0, subset=FEATURES[1:])
 
 
+def roc_auc(scored: DataFrame, score: str = "p_top10", label: str = "label", bins: int = 100000) -> float:
+    """Area under the ROC curve from per-bin counts of positives and negatives.
+
+    Scores in [0, 1] are cut into ``bins`` equal bins (scores in one bin count
+    as ties); the per-bin table has at most ``bins`` rows, so the ordered pass
+    over it is bounded whatever the data size.
+    """
+    binned = scored.select(F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).alias("_bin"),
+                           F.col(label).alias("_y"))
+    per_bin = binned.groupBy("_bin").agg(F.sum("_y").alias("_pos"), F.sum(1 - F.col("_y")).alias("_neg"))
+    w = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    below = per_bin.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0.0)))
+    # Each positive beats the negatives in lower bins and ties half of those in its own bin.
+    totals = below.agg(F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_wins"),
+                       F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")).first()
+    if not totals["_p"] or not totals["_n"]:
+        return float("nan")
+    return float(totals["_wins"] / (totals["_p"] * totals["_n"]))
+
+
 def train(rows: DataFrame, last_training_season: int) -> PipelineModel:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0)
@@ -70,8 +89,7 @@ def finish_position_model(spark: SparkSession, results: DataFrame, races: DataFr
     model.write().overwrite().save(lake.path("models", "top10"))
     test = rows.filter(F.col("race_year").between(*scored_seasons))
     scored = score(model, test)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p_top10", labelCol="label").evaluate(
-        scored.withColumn("p_top10", F.col("p_top10")))
+    auc = roc_auc(scored)
     spark.createDataFrame([(last_training_season, scored_seasons[0], scored_seasons[1], float(auc))],
                           "trained_through INT, scored_from INT, scored_to INT, test_auc DOUBLE").write.mode(
         "overwrite").parquet(lake.path("models", "top10_report"))
