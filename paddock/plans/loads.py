@@ -10,8 +10,8 @@
 
 Fact tables are partitioned by ``race_id``; a drop touches only its races'
 partitions, so a load costs the size of the drop, not of the table.  Writes
-are rebalanced on the partition column: AQE splits a hot race over several
-files instead of one task.
+are spread on the partition column (:func:`paddock.sinks.spread_for_write`):
+all tasks write folders at once and a hot race is split over several files.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from paddock.operators.chunks import accepted_drops, latest_drop_rows, upsert_ru
 from paddock.operators.current import current_dimension, current_facts
 from paddock.operators.partitions import drop_and_append, overwrite_partitions, rows_per_partition
 from paddock.plans.audit import AUDIT_SCHEMA, audit_path, processed_batch_id
-from paddock.sinks import attach_table, ensure_database, write_files
+from paddock.sinks import attach_table, ensure_database, spread_for_write, write_files
 from paddock.sources.feeds import DIMENSIONS, FACTS, FEEDS, Feed, curate
 from paddock.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def select_drop(raw: DataFrame, feed: Feed, file_date: str | None) -> DataFrame:
 
 
 def _rebalanced(df: DataFrame, by: str | None) -> DataFrame:
-    return df.hint("rebalance", by) if by else df
+    return spread_for_write(df, by) if by else df
 
 
 def read_back(spark: SparkSession, feed: Feed, path: str, schema) -> DataFrame:
@@ -157,12 +157,15 @@ def load_all_feeds_job(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def drop_dates(spark: SparkSession, data_dir: str, feeds: list[str]) -> dict[str, list[str]]:
-    """The drop dates present in each feed table (a few hundred short strings)."""
-    out = {}
-    for name in feeds:
-        rows = read_table(spark, data_dir, name).select("file_date").distinct().collect()
-        out[name] = sorted(r[0] for r in rows)
-    return out
+    """The drop dates present in each feed table (a few hundred short strings), in one job."""
+    parts = [read_table(spark, data_dir, name).select(F.lit(name).alias("feed"), "file_date") for name in feeds]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    out: dict[str, list[str]] = {name: [] for name in feeds}
+    for row in union.distinct().collect():
+        out[row["feed"]].append(row["file_date"])
+    return {name: sorted(dates) for name, dates in out.items()}
 
 
 def _curated_batch(spark: SparkSession, data_dir: str, feed: Feed, drops: str | list[str],
