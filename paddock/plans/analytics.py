@@ -117,17 +117,39 @@ def pit_stop_summary(stops: DataFrame) -> DataFrame:
         F.min_by(F.col("duration"), order).alias("longest_duration"))
 
 
-def lower_median(values: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """The k-th smallest ``value`` per group with k = ceil(n/2), NULLs ignored.
-
-    Exact: rows are ranked inside their group by a window sorted on the value,
-    then the k-th row is kept.
+def lower_median(values: DataFrame, group: list[str], value: str, name: str, accuracy: int = 1000) -> DataFrame:
+    """The k-th smallest ``value`` per group with k = ceil(n/2), NULLs ignored; exact.
+
+    A whole group never has to be sorted in one task.  ``percentile_approx``
+    (a mergeable summary, rank error at most n/``accuracy``) brackets the
+    k-th value between two values of the group; counting the values below
+    the bracket leaves only the values inside it to be ranked.  A group whose
+    bracket misses the k-th value (possible only when the summary's bound is
+    not met) is ranked in full instead.
     """
-    rows = values.filter(F.col(value).isNotNull())
+    rows = values.filter(F.col(value).isNotNull()).select(*group, value)
+    margin = 3.0 / accuracy
+    stats = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"))
+    stats = stats.select(*group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
+                         F.ceil(F.col("_n") / 2).alias("_k"))
+    tagged = _join_null_safe(rows, stats, group)
+    below = tagged.groupBy(*group).agg(
+        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
+        F.count_if(F.col(value).between(F.col("_lo"), F.col("_hi"))).alias("_inside"))
+    bounds = _join_null_safe(stats, below, group)
+    ok = bounds.filter((F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside")))
+    inside = _join_null_safe(tagged.filter(F.col(value).between(F.col("_lo"), F.col("_hi"))).select(
+        *group, value), ok.select(*group, "_below", "_k"), group)
     w = Window.partitionBy(*group).orderBy(value)
-    ranked = rows.select(*group, value, F.row_number().over(w).alias("_k"),
-                         F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_n"))
-    return ranked.filter(F.col("_k") == F.ceil(F.col("_n") / 2)).select(*group, F.col(value).alias(name))
+    found = inside.withColumn("_r", F.row_number().over(w) + F.col("_below")).filter(
+        F.col("_r") == F.col("_k")).select(*group, F.col(value).alias(name))
+    missed = _join_null_safe(rows, ok.select(*group), group, "left_anti")
+    ranked = missed.select(*group, value, F.row_number().over(w).alias("_r"),
+                           F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_n"))
+    fallback = ranked.filter(F.col("_r") == F.ceil(F.col("_n") / 2)).select(*group, F.col(value).alias(name))
+    return found.unionByName(fallback)
 
 
 def pit_duration_outliers(stops: DataFrame, factor: float = 3.0) -> DataFrame:

@@ -210,3 +210,22 @@ def test_stream_restart_gives_the_same_result(spark, small_dir):
     kept = expected_rows[expected_rows["file_date"] == latest]
     expected = sorted((int(r), int(n), d) for (r, d), n in kept.groupby(["raceId", "file_date"]).size().items())
     assert got == expected
+
+
+def test_lower_median_exact_on_hot_group(spark):
+    import random
+
+    from paddock.plans.analytics import lower_median
+
+    rng = random.Random(7)
+    # Invented values: one hot group of 50k values with many ties, many small groups,
+    # a NULL group key and NULL values.
+    data = [(1, rng.randint(0, 5000)) for _ in range(50000)]
+    data += [(g, rng.randint(0, 100)) for g in range(2, 40) for _ in range(rng.randint(1, 30))]
+    data += [(None, 5), (None, 9), (None, None), (3, None)]
+    got = {r[0]: r[1] for r in lower_median(spark.createDataFrame(data, "g INT, v INT"), ["g"], "v", "m").collect()}
+    values = defaultdict(list)
+    for g, v in data:
+        if v is not None:
+            values[g].append(v)
+    assert got == {g: sorted(vs)[(len(vs) + 1) // 2 - 1] for g, vs in values.items()}
