@@ -85,8 +85,11 @@ def finish_position_model(spark: SparkSession, results: DataFrame, races: DataFr
                           last_training_season: int = 2020, scored_seasons: tuple[int, int] = (2021, 2023)
                           ) -> DataFrame:
     rows = feature_rows(results, races)
-    model = train(rows, last_training_season)
-    model.write().overwrite().save(lake.path("models", "top10"))
+    path = lake.path("models", "top10")
+    train(rows, last_training_season).write().overwrite().save(path)
+    # Score with the stored model: it is what later runs use, and unlike the
+    # freshly fitted one it carries no training summary tied to this session.
+    model = PipelineModel.load(path)
     test = rows.filter(F.col("race_year").between(*scored_seasons))
     scored = score(model, test)
     auc = roc_auc(scored)
