@@ -178,6 +178,27 @@ def longest_pit_stops(stops: DataFrame, n: int = 25) -> DataFrame:
                       F.col("driverId").alias("driver_id"), "stop", "lap", "duration", "milliseconds")
 
 
+def stint_lengths(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per race and driver, the stints between pit stops: first and last lap and length.
+
+    A stint ends on a pit-stop lap or on the driver's last lap.  The window
+    runs over one driver's stop laps in one race (a handful of rows), never
+    over lap rows.
+    """
+    keys = ["raceId", "driverId"]
+    last = laps.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("lap").isNotNull()
+                       ).groupBy(*keys).agg(F.max("lap").alias("_last"))
+    pit_laps = stops.select(*keys, "lap").filter(F.col("lap").isNotNull()).distinct().join(last, keys).filter(
+        (F.col("lap") >= 1) & (F.col("lap") <= F.col("_last"))).select(*keys, "lap")
+    ends = pit_laps.unionByName(last.select(*keys, F.col("_last").alias("lap"))).distinct()
+    w = Window.partitionBy(*keys).orderBy("lap")
+    spans = ends.select(*keys, F.coalesce(F.lag("lap").over(w) + 1, F.lit(1)).alias("start_lap"),
+                        F.col("lap").alias("end_lap"), F.row_number().over(w).alias("stint"))
+    return spans.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+                        F.col("stint").cast("int").alias("stint"), "start_lap", "end_lap",
+                        (F.col("end_lap") - F.col("start_lap") + 1).alias("laps"))
+
+
 # ------------------------------------------------------------ qualifying
 
 
@@ -327,6 +348,10 @@ def limit_rows_job(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame
     return longest_pit_stops(current_table(spark, data_dir, "pit_stops"), n)
 
 
+def stint_lengths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stint_lengths(current_table(spark, data_dir, "lap_times"), current_table(spark, data_dir, "pit_stops"))
+
+
 def qualifying_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return qualifying_gaps(current_table(spark, data_dir, "qualifying"))
 

@@ -229,3 +229,20 @@ def test_lower_median_exact_on_hot_group(spark):
         if v is not None:
             values[g].append(v)
     assert got == {g: sorted(vs)[(len(vs) + 1) // 2 - 1] for g, vs in values.items()}
+
+
+def test_stint_lengths_brute_force(spark, small_dir):
+    laps = current_facts(frame(small_dir, "lap_times"))
+    stops = current_facts(frame(small_dir, "pit_stops"))
+    expected = set()
+    laps = laps.dropna(subset=["raceId", "driverId", "lap"])
+    for (race, driver), g in laps.groupby(["raceId", "driverId"]):
+        last = int(g["lap"].max())
+        mine = stops[(stops["raceId"] == race) & (stops["driverId"] == driver)]["lap"].dropna()
+        ends = sorted({int(x) for x in mine if 1 <= x <= last} | {last})
+        start = 1
+        for i, end in enumerate(ends, 1):
+            expected.add((int(race), int(driver), i, start, end, end - start + 1))
+            start = end + 1
+    got = {tuple(r) for r in analytics.stint_lengths_job(spark, small_dir).collect()}
+    assert got == expected
