@@ -52,7 +52,8 @@ def time_limit(spark: SparkSession, seconds: float):
         yield
     finally:
         timer.cancel()
-        sc.setLocalProperty("spark.jobGroup.id", None)
+        for key in ("spark.jobGroup.id", "spark.job.description", "spark.job.interruptOnCancel"):
+            sc.setLocalProperty(key, None)
 
 
 def select_drop(raw: DataFrame, feed: Feed, file_date: str | None) -> DataFrame:
