@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from conftest import rows
 
 import datetime as dt
 
