@@ -20,11 +20,10 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from paddock.llm.stage import staged
-from paddock.llm.words import slices
+from paddock.llm.words import find_words, slices
 from paddock.sources.tables import read_table
 
 CAPACITY = 4096
@@ -32,51 +31,87 @@ END_ID = 1
 _WORDS_AT_ONCE = 50_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts word by word, remembering the ids of words seen before in this process.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
+    For tokenizers that never join text across white space.  New words are encoded many at a
+    time with a lone ``0`` between them, whose id marks the borders; words that hold a ``0`` or
+    could hold a special token go one by one.  Words are told apart by their 64-bit hash.
+    """
 
+    def __init__(self, definition: str, most_words: int = 2_000_000):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.most_words = Tokenizer.from_str(definition), most_words
+        border = self._encode(["0"])[0]
+        if len(border) != 1:
+            raise ValueError("this tokenizer has no single id for a lone 0")
+        self.border = border[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # sorted hashes
+        self.begin = self.length = np.zeros(0, np.int64)
+        self.table = np.zeros(0, np.uint32)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        odd = [i for i, word in enumerate(words) if "0" in word or "<" in word]
+        alone = dict(zip(odd, self._encode([words[i] for i in odd])))
+        joined = " 0 ".join("" if i in alone else word for i, word in enumerate(words)) + " 0"
+        ids = np.array(self._encode([joined])[0], np.uint32)
+        ends = np.flatnonzero(ids == self.border)
+        lengths = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(ids, ends)
+        if odd:
+            ids = np.insert(ids, np.repeat(np.cumsum(lengths)[odd], [len(alone[i]) for i in odd]),
+                            [x for i in odd for x in alone[i]])
+            lengths[odd] = [len(alone[i]) for i in odd]
+        return ids, lengths
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        parts = [self._word_ids(words[at : at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE)]
+        length = np.concatenate([lengths for _, lengths in parts])
+        begin = np.cumsum(length) - length + len(self.table)
+        self.table = np.concatenate([self.table, *(ids for ids, _ in parts)])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known, self.begin, self.length = (np.insert(old, at, new[order]) for old, new in (
+            (self.known, hashes), (self.begin, begin), (self.length, length)))
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a batch of texts, each followed by ``end_id``, and where each text's ids begin."""
+        words = find_words(texts)
+        found = pa.array(words.hashes).dictionary_encode()
+        distinct, codes = found.dictionary.to_numpy(), found.indices.to_numpy()
+        at = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[at] != distinct
+        new |= at == len(self.known)
+        if len(self.known) + new.sum() > self.most_words:
+            self._forget()
+            new[:] = True
+        if new.any():
+            where = np.zeros(len(distinct), np.int64)
+            where[codes] = np.arange(len(codes))
+            data = words.data.tobytes()
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(words.start[where[new]].tolist(),
+                                                                         words.end[where[new]].tolist())])
+        at = np.searchsorted(self.known, distinct)
+        begin, length = np.append(self.begin[at], len(self.table)), np.append(self.length[at], 1)
+        codes = np.insert(codes.astype(np.int64), words.first[1:], len(distinct))  # the end of each text
+        taken = length[codes]
+        sums = np.concatenate([[0], np.cumsum(taken)])
+        ids = np.append(self.table, np.uint32(end_id))[np.repeat(begin[codes] - sums[:-1], taken) + np.arange(sums[-1])]
+        return ids, sums[words.first + np.arange(len(words.first))]
 
-def token_ids(texts: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a batch of texts, each followed by ``end_id``, and where each text's ids begin.
 
-    For tokenizers that never join text across white space: each distinct word of the batch
-    is encoded once.  Words are encoded many at a time with a lone ``0`` between them, whose
-    id marks the borders; words that hold a ``0`` or could hold a special token go one by one.
-    """
-    parts = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-    found = parts.flatten().dictionary_encode()
-    distinct, codes = found.dictionary.to_pylist(), found.indices.to_numpy(zero_copy_only=False)
-    lone = [i for i, word in enumerate(distinct) if "0" in word or "<" in word]
-    alone = dict(zip(lone, (e.ids for e in tokenizer.encode_batch_fast([distinct[i] for i in lone],
-                                                                       add_special_tokens=False))))
-    border = tokenizer.encode("0", add_special_tokens=False).ids
-    assert len(border) == 1, "this tokenizer has no single id for a lone 0"
-    lengths, flat = [], []
-    for at in range(0, len(distinct), _WORDS_AT_ONCE):
-        run = ["" if i in alone else distinct[i] for i in range(at, min(at + _WORDS_AT_ONCE, len(distinct)))]
-        ids = np.array(tokenizer.encode_batch_fast([" 0 ".join(run) + " 0"], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(ids == border[0])
-        assert len(ends) == len(run)
-        lengths.append(np.diff(ends, prepend=-1) - 1)
-        flat.append(np.delete(ids, ends))
-    length = np.concatenate([*lengths, [1]]).astype(np.int64)
-    begin = np.concatenate([[0], np.cumsum(length)[:-1]])
-    extra, base = [np.array([end_id], np.uint32)], int(length.sum())
-    for i, ids in alone.items():
-        begin[i], length[i] = base, len(ids)
-        extra.append(np.array(ids, np.uint32))
-        base += len(ids)
-    table = np.concatenate([*flat, *extra])
-    offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-    codes = np.insert(codes.astype(np.int64), offsets[1:], len(distinct))
-    taken = length[codes]
-    sums = np.concatenate([[0], np.cumsum(taken)])
-    ids = table[np.repeat(begin[codes] - sums[:-1], taken) + np.arange(sums[-1])]
-    return ids, sums[offsets + np.arange(len(offsets))]
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -90,10 +125,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        encode = _encoder(definition.value)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, first = token_ids(part.column("text"), tokenizer, end_id)
+                ids, first = encode(part.column("text"), end_id)
                 cuts = -(-np.diff(first) // capacity)
                 row = np.repeat(np.arange(part.num_rows), cuts)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
