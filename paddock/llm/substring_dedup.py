@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from paddock.llm.tallies import pack_numbers, unpack_numbers
 from paddock.llm.words import Words, find_words, slices, whole, windows
 from paddock.sources.tables import read_table
 
@@ -28,18 +29,6 @@ _PACKED = "bucket int, ids binary, tags binary, counts binary, starts binary, ha
 _COLUMNS = ("ids", "tags", "counts", "starts", "hashes")
 
 
-def _planes(values: np.ndarray, size: int) -> bytes:
-    """Unsigned numbers as their lowest bytes first, then the next: equal high bytes compress away."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
-
-
-def _numbers(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(size, -1)
-    full = np.zeros((planes.shape[1], 8), np.uint8)
-    full[:, :size] = planes.T
-    return full.view("<u8").ravel()
-
-
 def _packed(buckets: np.ndarray, ids: np.ndarray, tags: np.ndarray, owner: np.ndarray, start: np.ndarray,
             hashes: np.ndarray | None) -> pa.RecordBatch:
     """One row per bucket.  ``owner`` points into ``ids`` and ``tags``."""
@@ -51,9 +40,9 @@ def _packed(buckets: np.ndarray, ids: np.ndarray, tags: np.ndarray, owner: np.nd
         own = owner[low:high]
         firsts = np.flatnonzero(np.diff(own, prepend=-1))
         docs = own[firsts]
-        row = (int(buckets[low]), _planes(ids[docs].view(np.uint64), 8), _planes(tags[docs], 4),
-               _planes(np.diff(firsts, append=len(own)), 4), _planes(start[low:high], 4),
-               b"" if hashes is None else _planes(hashes[order[low:high]], 7))
+        row = (int(buckets[low]), pack_numbers(ids[docs].view(np.uint64), 8), pack_numbers(tags[docs], 4),
+               pack_numbers(np.diff(firsts, append=len(own)), 4), pack_numbers(start[low:high], 4),
+               b"" if hashes is None else pack_numbers(hashes[order[low:high]], 7))
         for column, value in zip(out, row):
             column.append(value)
     return pa.RecordBatch.from_arrays([pa.array(out[0], pa.int32()), *(pa.array(c, pa.binary()) for c in out[1:])],
@@ -62,7 +51,7 @@ def _packed(buckets: np.ndarray, ids: np.ndarray, tags: np.ndarray, owner: np.nd
 
 def _unpacked(table: pa.Table, hashed: bool) -> tuple[np.ndarray, ...]:
     """ids and tags per document entry, and owner, start (and hash) per window of all rows."""
-    parts = [[_numbers(value.as_py(), size) for value in table.column(name)]
+    parts = [[unpack_numbers(value.as_py(), size) for value in table.column(name)]
              for name, size in zip(_COLUMNS, (8, 4, 4, 4, 7)) if hashed or name != "hashes"]
     ids, tags, counts, *rest = (np.concatenate(p) if p else np.zeros(0, np.uint64) for p in parts)
     return ids.view(np.int64), tags, np.repeat(np.arange(len(ids)), counts.astype(np.int64)), *rest
