@@ -91,17 +91,7 @@ def _frequency_classes(docs: DataFrame, length: int) -> np.ndarray:
         return total
 
     counts = tally(docs.select("text"), count, COUNTERS)
-    return np.log2(np.maximum(counts / max(1.0, counts.mean()), 1)).astype(np.uint8)
-
-
-def _overlapping(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, n_a, n_b) that are similar enough: overlaps per fragment, summed per pair."""
-    left = segments.select(F.col("node").alias("a"), "fragment", F.col("tokens").alias("tokens_a"))
-    right = segments.select(F.col("node").alias("b"), "fragment", F.col("tokens").alias("tokens_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared")))
-    return (partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-            .filter(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b"))
+    return np.minimum(3 * np.log2(np.maximum(counts / max(1.0, counts.mean()), 1)), 63).astype(np.uint8)
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -134,15 +124,13 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     profiles = staged(docs.mapInArrow(profile, "doc_id long, node long, n_shingles long, prefix array<long>"), "shingle-profiles")
     nodes = profiles.filter("node IS NOT NULL").groupBy("node").agg(
         F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
-    # A pair can be similar only if the shingles before its first common one leave enough overlap:
-    # (100 + percent) * (i + j) <= (100 - percent) * (n_a + n_b), so the sum of both costs is not above 0.
-    postings = nodes.select("node", "n", F.posexplode("prefix").alias("i", "token")).select(
-        "token", "node", "n", (F.col("i") * (100 + percent) - F.col("n") * (100 - percent)).alias("cost"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("entries"), F.min(F.struct("cost", "node", "n")).alias("best"))
-    shared = staged(postings.join(lists.filter("entries > 1"), "token")
-                    # the best partner may have cost -n * (100 - percent) at the most
-                    .filter((F.col("cost") + F.col("best.cost") <= 0) | (F.col("node") == F.col("best.node"))), "shared-shingles")
-    wanted = staged(shared.select("node").distinct(), "nodes-to-compare")
+    # Nothing before the first common shingle is shared, so an entry at place i can only reach an
+    # overlap of n - i.  That is enough for partners of up to this many shingles:
+    reach = F.floor((F.col("n") - F.col("i")) * (100 + percent) / percent) - F.col("n")
+    postings = nodes.select("node", "n", F.posexplode("prefix").alias("i", "token")).select("token", "node", "n", reach.alias("reach"))
+    lists = postings.groupBy("token").agg(F.count("*").alias("entries"), F.min("n").alias("least_n"),
+                                          F.max(F.struct(F.col("reach") - F.col("n"), "node", "n", "reach")).alias("best"))
+    shared = staged(postings.join(lists.filter("entries > 1"), "token").filter("reach >= least_n"), "shared-shingles")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,29 +148,38 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                      pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens.view(np.int64)))],
                     ["node", "fragment", "tokens"])
 
-    # One document stands for each node that is compared.
-    stand_ins = staged(profiles.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "stand-ins")
-    segments = staged(docs.join(stand_ins, "doc_id").select("node", "text").mapInArrow(
-        cut, "node long, fragment int, tokens array<long>").groupBy("node", "fragment").agg(F.first("tokens").alias("tokens")), "segments")
+    def overlapping(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b, n_a, n_b) that are similar enough: overlaps per fragment, summed per pair."""
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        # One document stands for each node that is compared.
+        stand_ins = staged(profiles.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "stand-ins")
+        segments = staged(docs.join(stand_ins, "doc_id").select("node", "text").mapInArrow(
+            cut, "node long, fragment int, tokens array<long>").dropDuplicates(["node", "fragment"]), "segments")
+        left = segments.select(F.col("node").alias("a"), "fragment", F.col("tokens").alias("tokens_a"))
+        right = segments.select(F.col("node").alias("b"), "fragment", F.col("tokens").alias("tokens_b"))
+        partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
+                   .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared")))
+        enough = F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent
+        return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")).filter(enough).select("a", "b")
 
     def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pairs from two sets of entries that share a shingle, have similar sizes and low costs."""
+        """Pairs from two sets of entries that share a shingle, can reach each other."""
         band = F.floor(F.log(F.col("n")) / math.log(100 / (percent - 1))).cast("int")
-        left = left.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("cost").alias("cost_a"),
+        left = left.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"),
                            F.col("root").alias("root_a"), F.explode(F.array(band - 1, band, band + 1)).alias("band"))
-        right = right.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("cost").alias("cost_b"),
+        right = right.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"),
                              F.col("root").alias("root_b"), band.alias("band"))
-        near = ((F.col("cost_a") + F.col("cost_b") <= 0) & (F.col("root_a") != F.col("root_b"))
+        near = ((F.col("n_b") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach_b")) & (F.col("root_a") != F.col("root_b"))
                 & (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent))
         return _ordered(left.join(right, ["token", "band"]).filter(near))
 
     own = shared.withColumn("root", F.col("node"))
     short = own.filter(F.col("entries") <= SHORT_LIST)
     led = _ordered(shared.filter((F.col("entries") > SHORT_LIST) & (F.col("node") != F.col("best.node"))
-                                 & (F.col("n") * 100 >= F.col("best.n") * percent) & (F.col("best.n") * 100 >= F.col("n") * percent))
+                                 & (F.col("n") <= F.col("best.reach")) & (F.col("best.n") <= F.col("reach")))
                    .select(F.col("node").alias("a"), F.col("best.node").alias("b"), F.col("n").alias("n_a"), F.col("best.n").alias("n_b")))
     compared = staged(candidates(short, short).unionByName(led).distinct(), "compared-pairs")
-    links = staged(_overlapping(compared, segments, percent), "similar-pairs")
+    links = staged(overlapping(compared), "similar-pairs")
     roots = staged(connected(links), "first-roots")
     # What is left in long lists: pairs of which one is not yet connected with the list's best entry.
     best_root = roots.select(F.col("node").alias("_best"), F.col("root").alias("best_root"))
@@ -192,7 +189,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     entries = staged(entries, "open-entries")
     apart = entries.filter("root <> best_root")
     rest = candidates(apart, entries.join(apart.select("token").distinct(), "token", "left_semi")).distinct()
-    more = _overlapping(staged(rest.join(compared, ["a", "b"], "left_anti"), "compared-pairs"), segments, percent)
+    more = overlapping(staged(rest.join(compared, ["a", "b"], "left_anti"), "compared-pairs"))
     roots = connected(links.unionByName(more))
 
     ids = profiles.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least_id"))
