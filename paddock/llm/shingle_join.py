@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,51 +25,85 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from paddock.llm.components import connected
 from paddock.llm.stage import staged
 from paddock.llm.tallies import tally
-from paddock.llm.words import find_words, mixed, slices, windows
+from paddock.llm.words import Words, find_words, mixed, slices, whole, windows
 from paddock.sources.tables import read_table
 
-#: Counters that tell frequent shingles from rare ones; the order needs no exact counts.
-COUNTERS = 1 << 21
+#: Counters for words and for shingles; the order needs no exact counts.
+WORD_COUNTERS = 1 << 20
+SHINGLE_COUNTERS = 1 << 21
 FRAGMENTS = 8
 #: Lists up to this length are compared pair by pair at once.
 SHORT_LIST = 8
 _CLASS_SHIFT = np.uint64(58)
 
 
-def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes with the number of their text, by text.
+def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
+    return (hashes & np.uint64(counters - 1)).astype(np.int64)
 
-    Words are runs of anything but ASCII white space, with A-Z in lower case.  A text with
-    fewer words than ``length`` has its whole word sequence as one shingle, an empty one none.
+
+def _shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of every shingle, repeats included.
+
+    A text with fewer words than ``length`` has its whole word sequence as one shingle, an
+    empty one none.
     """
-    words = find_words(texts, "folded")
-    counts, owner = words.counts, words.text_of()
-    at = np.flatnonzero(np.arange(len(owner)) + length <= np.repeat(words.first[1:], counts))
-    hashes, owners = [windows(words.hashes, length)[at]], [owner[at]]
+    at = np.flatnonzero(whole(words, length))
+    hashes, firsts = [windows(words.hashes, length)[at]], [at]
     for short in range(1, length):
-        texts_so_long = np.flatnonzero(counts == short)
-        hashes.append(mixed(windows(words.hashes, short)[words.first[texts_so_long]] + np.uint64(short))
-                      if len(texts_so_long) else np.zeros(0, np.uint64))
-        owners.append(texts_so_long)
-    hashes, owner = np.concatenate(hashes), np.concatenate(owners)
-    return _distinct(hashes, owner)
+        at = words.first[:-1][words.counts == short]
+        firsts.append(at)
+        hashes.append(mixed(windows(words.hashes, short)[at] + np.uint64(short)) if len(at) else np.zeros(0, np.uint64))
+    return np.concatenate(hashes), np.concatenate(firsts)
 
 
-def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return values[new], owner[new]
+@dataclass
+class ShingleOrder:
+    """A global order of shingles, rarest first.
 
+    A shingle of rare words is rare, so most classes stand for the count that the counts of its
+    words make likely.  The highest classes are for shingles that were counted more often than
+    chance explains: phrases and passages that many documents share.
+    """
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
+    length: int
+    word_bits: np.ndarray
+    total_bits: float
+    shingle_class: np.ndarray
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct shingles as numbers that sort in the global order, with the text's number."""
+        words = find_words(texts, "folded")
+        hashes, first = _shingles(words, self.length)
+        sums = np.concatenate([[0.0], np.cumsum(self.word_bits[_counter(words.hashes, WORD_COUNTERS)], dtype=np.float64)])
+        last = np.minimum(first + self.length, words.first[1:][words.text_of()[first]])
+        likely = np.round(sums[last] - sums[first] - (self.length - 1) * self.total_bits)
+        level = np.maximum(np.clip(likely + 39, 0, 39).astype(np.uint64), self.shingle_class[_counter(hashes, SHINGLE_COUNTERS)])
+        tokens, owner = (level << _CLASS_SHIFT) | (hashes >> np.uint64(6)), words.text_of()[first]
+        order = np.lexsort((tokens, owner))
+        tokens, owner = tokens[order], owner[order]
+        new = np.ones(len(tokens), bool)
+        new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
+        return tokens[new], owner[new]
+
+
+def shingle_order(docs: DataFrame, length: int) -> ShingleOrder:
+    """Count the words and shingles of all documents."""
 
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros(WORD_COUNTERS + SHINGLE_COUNTERS, np.int64)
+        for part in slices(batch, "text"):
+            words = find_words(part.column("text"), "folded")
+            total[:WORD_COUNTERS] += np.bincount(_counter(words.hashes, WORD_COUNTERS), minlength=WORD_COUNTERS)
+            total[WORD_COUNTERS:] += np.bincount(_counter(_shingles(words, length)[0], SHINGLE_COUNTERS), minlength=SHINGLE_COUNTERS)
+        return total
 
-def _in_order(hashes: np.ndarray, owner: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles as numbers whose size is the global order: frequency class, then hash."""
-    return _distinct((classes[_counter(hashes)].astype(np.uint64) << _CLASS_SHIFT) | (hashes >> np.uint64(6)), owner)
+    counts = tally(docs.select("text"), count, WORD_COUNTERS + SHINGLE_COUNTERS)
+    words, shingles = counts[:WORD_COUNTERS], counts[WORD_COUNTERS:]
+    # Bits are whole sixteenths, so that their sums do not depend on the order of addition.
+    excess = 3 * np.log2(np.maximum(shingles / max(1.0, shingles.mean()), 1))
+    return ShingleOrder(length, np.round(16 * np.log2(np.maximum(words, 1))).astype(np.float32) / 16,
+                        round(16 * float(np.log2(max(1, words.sum())))) / 16,
+                        np.where(excess >= 1, np.minimum(39 + excess, 63), 0).astype(np.uint8))
 
 
 def _nodes(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -78,20 +113,8 @@ def _nodes(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _fragment(tokens: np.ndarray) -> np.ndarray:
-    """Cuts of the global order: equal parts of the rare class, then all frequent shingles."""
-    rare = (tokens >> np.uint64(26)) * np.uint64(FRAGMENTS - 1) >> np.uint64(32)
-    return np.minimum(rare, np.uint64(FRAGMENTS - 1)).astype(np.int32)
-
-
-def _frequency_classes(docs: DataFrame, length: int) -> np.ndarray:
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(COUNTERS, np.int64)
-        for part in slices(batch, "text"):
-            total += np.bincount(_counter(shingle_sets(part.column("text"), length)[0]), minlength=COUNTERS)
-        return total
-
-    counts = tally(docs.select("text"), count, COUNTERS)
-    return np.minimum(3 * np.log2(np.maximum(counts / max(1.0, counts.mean()), 1)), 63).astype(np.uint8)
+    """The global order is cut between classes."""
+    return ((tokens >> _CLASS_SHIFT) * np.uint64(FRAGMENTS) >> np.uint64(6)).astype(np.int32)
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -104,13 +127,12 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    classes = spark.sparkContext.broadcast(_frequency_classes(docs, length))
+    shingles = spark.sparkContext.broadcast(shingle_order(docs, length))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, owner = shingle_sets(part.column("text"), length)
-                tokens, owner = _in_order(hashes, owner, classes.value)
+                tokens, owner = shingles.value.tokens(part.column("text"))
                 first = np.searchsorted(owner, np.arange(part.num_rows + 1))
                 size = np.diff(first)
                 node = _nodes(tokens, first)
@@ -135,7 +157,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                tokens, owner = _in_order(*shingle_sets(part.column("text"), length), classes.value)
+                tokens, owner = shingles.value.tokens(part.column("text"))
                 first = np.searchsorted(owner, np.arange(part.num_rows + 1))
                 # Rows that share the stand-in's doc_id but not its text are left out.
                 own = (_nodes(tokens, first) == part.column("node").to_numpy())[owner]
