@@ -32,6 +32,8 @@ from paddock.sources.tables import read_table
 WORD_COUNTERS = 1 << 20
 SHINGLE_COUNTERS = 1 << 21
 FRAGMENTS = 8
+#: Marks for the documents whose sets are compared.
+MARKS = 1 << 22
 #: Lists up to this length are compared pair by pair at once.
 SHORT_LIST = 8
 _CLASS_SHIFT = np.uint64(58)
@@ -106,6 +108,10 @@ def shingle_order(docs: DataFrame, length: int) -> ShingleOrder:
                         np.where(excess >= 1, np.minimum(39 + excess, 63), 0).astype(np.uint8))
 
 
+def _mark(ids: pa.Array) -> np.ndarray:
+    return _counter(mixed(ids.to_numpy().view(np.uint64)), MARKS)
+
+
 def _nodes(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One number for each text's whole set."""
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(tokens))])
@@ -154,29 +160,36 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                                           F.max(F.struct(F.col("reach") - F.col("n"), "node", "n", "reach")).alias("best"))
     shared = staged(postings.join(lists.filter("entries > 1"), "token").filter("reach >= least_n"), "shared-shingles")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                tokens, owner = shingles.value.tokens(part.column("text"))
-                first = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                # Rows that share the stand-in's doc_id but not its text are left out.
-                own = (_nodes(tokens, first) == part.column("node").to_numpy())[owner]
-                tokens, owner = tokens[own], owner[own]
-                piece = owner * FRAGMENTS + _fragment(tokens)
-                cuts = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(piece)]]) if len(piece) else np.zeros(1, np.int64)
-                piece = piece[cuts[:-1]]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("node").take(pa.array(piece // FRAGMENTS)), pa.array((piece % FRAGMENTS).astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens.view(np.int64)))],
-                    ["node", "fragment", "tokens"])
+    def segments_of(stand_ins: DataFrame) -> DataFrame:
+        """The segments of some documents' sets.  Marks of a fixed size keep most others from being cut at all."""
+        marks = spark.sparkContext.broadcast(tally(stand_ins.select("doc_id"), lambda batch: np.bincount(
+            _mark(batch.column("doc_id")), minlength=MARKS), MARKS) > 0)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch.filter(pa.array(marks.value[_mark(batch.column("doc_id"))])), "text"):
+                    tokens, owner = shingles.value.tokens(part.column("text"))
+                    if not len(tokens):
+                        continue
+                    nodes = _nodes(tokens, np.searchsorted(owner, np.arange(part.num_rows + 1)))
+                    piece = owner * FRAGMENTS + _fragment(tokens)
+                    cuts = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(piece)]])
+                    text, fragment = np.divmod(piece[cuts[:-1]], FRAGMENTS)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id").take(pa.array(text)), pa.array(nodes[text]), pa.array(fragment.astype(np.int32)),
+                         pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens.view(np.int64)))],
+                        ["doc_id", "node", "fragment", "tokens"])
+
+        # Rows may share a stand-in's doc_id but not its text, so the set must be the same too.
+        return (docs.filter("doc_id IS NOT NULL").mapInArrow(cut, "doc_id long, node long, fragment int, tokens array<long>")
+                .join(stand_ins, ["doc_id", "node"]).select("node", "fragment", "tokens").dropDuplicates(["node", "fragment"]))
 
     def overlapping(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, n_a, n_b) that are similar enough: overlaps per fragment, summed per pair."""
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         # One document stands for each node that is compared.
         stand_ins = staged(profiles.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "stand-ins")
-        segments = staged(docs.join(stand_ins, "doc_id").select("node", "text").mapInArrow(
-            cut, "node long, fragment int, tokens array<long>").dropDuplicates(["node", "fragment"]), "segments")
+        segments = staged(segments_of(stand_ins.filter("doc_id IS NOT NULL")), "segments")
         left = segments.select(F.col("node").alias("a"), "fragment", F.col("tokens").alias("tokens_a"))
         right = segments.select(F.col("node").alias("b"), "fragment", F.col("tokens").alias("tokens_b"))
         partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
