@@ -150,11 +150,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
 
 def without_spans(text: str, spans: str) -> Column:
-    """The text without the bytes of its spans."""
-    return F.expr(f"""array_join(transform(sequence(0, size({spans})), i -> cast(substring(cast({text} AS binary),
+    """The text without the bytes of its spans; null if the text is."""
+    return F.expr(f"""if({text} IS NULL, NULL, array_join(transform(sequence(0, size({spans})), i -> cast(substring(cast({text} AS binary),
         if(i = 0, 0, {spans}[greatest(i - 1, 0)].end) + 1,
         if(i = size({spans}), octet_length({text}), {spans}[least(i, size({spans}) - 1)].start)
-          - if(i = 0, 0, {spans}[greatest(i - 1, 0)].end)) AS string)), '')""")
+          - if(i = 0, 0, {spans}[greatest(i - 1, 0)].end)) AS string)), ''))""")
 
 
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:

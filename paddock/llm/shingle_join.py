@@ -33,7 +33,7 @@ WORD_COUNTERS = 1 << 20
 SHINGLE_COUNTERS = 1 << 21
 FRAGMENTS = 8
 #: Marks for the documents whose sets are compared.
-MARKS = 1 << 22
+MARKS = 1 << 21
 #: Lists up to this length are compared pair by pair at once.
 SHORT_LIST = 8
 _CLASS_SHIFT = np.uint64(58)
@@ -156,9 +156,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     # overlap of n - i.  That is enough for partners of up to this many shingles:
     reach = F.floor((F.col("n") - F.col("i")) * (100 + percent) / percent) - F.col("n")
     postings = nodes.select("node", "n", F.posexplode("prefix").alias("i", "token")).select("token", "node", "n", reach.alias("reach"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("entries"), F.min("n").alias("least_n"),
-                                          F.max(F.struct(F.col("reach") - F.col("n"), "node", "n", "reach")).alias("best"))
-    shared = staged(postings.join(lists.filter("entries > 1"), "token").filter("reach >= least_n"), "shared-shingles")
+    # Most shingles have one entry; they leave before anything but their count is gathered.
+    repeated = postings.groupBy("token").agg(F.count("*").alias("entries")).filter("entries > 1")
+    several = staged(postings.join(repeated, "token"), "repeated-shingles")
+    lists = several.groupBy("token").agg(F.min("n").alias("least_n"), F.max(F.struct(F.col("reach") - F.col("n"), "node", "n", "reach")).alias("best"))
+    shared = staged(several.join(lists, "token").filter("reach >= least_n"), "shared-shingles")
 
     def segments_of(stand_ins: DataFrame) -> DataFrame:
         """The segments of some documents' sets.  Marks of a fixed size keep most others from being cut at all."""
