@@ -280,10 +280,10 @@ def distinct_drivers_per_season(results: DataFrame, races: DataFrame, lg_k: int
 
     Each partition builds a small sketch per season and the sketches are
     unioned after the shuffle, so the state per season is a few KB whatever
-    the data size.  Small seasons stay in the sketch's exact coupon mode.
+    the data size.  Small seasons stay in the sketch's exact coupon mode.  The
+    sketch skips NULLs, so a season without any known driver counts 0.
     """
-    rows = results_with_season(results, races).filter(F.col("driverId").isNotNull())
-    return rows.groupBy("race_year").agg(
+    return results_with_season(results, races).groupBy("race_year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("driverId", lg_k)).alias("drivers"))
 
 

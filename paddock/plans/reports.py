@@ -211,7 +211,7 @@ def calculated_race_results_job(spark: SparkSession, data_dir: str, lake: Lake |
         JOIN {quote(database)}.drivers d ON r.driver_id = d.driver_id
         JOIN {quote(database)}.constructors c ON r.constructor_id = c.constructor_id
         JOIN {quote(database)}.races ra ON r.race_id = ra.race_id
-        WHERE r.position <= 10
+        WHERE r.position BETWEEN 1 AND 10
     """)
     return spark.table(view)
 
