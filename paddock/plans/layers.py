@@ -1,6 +1,6 @@
 """Bronze, silver and gold layers of drivers and results.
 
-Bronze exposes the raw feed files as typed tables in place (no copy).
+Bronze registers the feed files where they lie (no copy), with typed columns.
 Silver takes the current rows, flattens and drops what reports do not need,
 and stamps the ingestion time and source file.  Gold answers one question:
 career wins per driver name.
@@ -16,42 +16,22 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import base_name
 from paddock.lake import Lake, new_lake, run_time
 from paddock.operators.current import current_facts
-from paddock.sinks import attach_table, quote, recreate_database, sql_string
-from paddock.sources.feeds import DRIVERS, RESULTS
-from paddock.sources.raw import write_feed_files
-from paddock.sources.tables import read_table
-
-BRONZE_DRIVERS_SCHEMA = (
-    "driverId BIGINT, driverRef STRING, number INT, code STRING, "
-    "name STRUCT<forename: STRING, surname: STRING>, dob DATE, nationality STRING, url STRING, "
-    "file_date STRING"
-)
-BRONZE_RESULTS_SCHEMA = (
-    "resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, grid INT, "
-    "position INT, positionText STRING, positionOrder INT, points FLOAT, laps INT, time STRING, "
-    "milliseconds INT, fastestLap INT, rank INT, fastestLapTime STRING, fastestLapSpeed FLOAT, "
-    "statusId INT, file_date STRING"
-)
-
-
-def raw_files(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, str]:
-    """Expose the drivers and results feed tables as raw JSON-lines files, one folder per drop."""
-    root = lake.path("raw")
-    return {
-        "drivers": write_feed_files(read_table(spark, data_dir, "drivers"), DRIVERS, root),
-        "results": write_feed_files(read_table(spark, data_dir, "results"), RESULTS, root),
-    }
-
-
-def register_bronze(spark: SparkSession, lake: Lake, paths: dict[str, str]) -> dict[str, str]:
-    """Typed bronze tables over the raw files; partitions are the drop folders."""
+from paddock.sinks import attach_table, quote, recreate_database
+from paddock.sources.tables import table_path
+
+def register_bronze(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, str]:
+    """Register the drivers and results files where they lie; returns the tables' names.
+
+    ``drivers`` and ``results_files`` are tables over the files as stored.  ``results`` is a view
+    that reads the status id as a whole number, NULL where it is none.
+    """
     database = recreate_database(spark, lake, "bronze")
-    tables = {"drivers": f"{database}.drivers", "results": f"{database}.results"}
-    for name, schema in (("drivers", BRONZE_DRIVERS_SCHEMA), ("results", BRONZE_RESULTS_SCHEMA)):
-        spark.sql(f"DROP TABLE IF EXISTS {quote(tables[name])}")
-        spark.sql(f"CREATE TABLE {quote(tables[name])} ({schema}) USING json "
-                  f"PARTITIONED BY (file_date) LOCATION {sql_string(paths[name])}")
-        spark.catalog.recoverPartitions(tables[name])
+    tables = {name: f"{database}.{name}" for name in ("drivers", "results_files", "results")}
+    attach_table(spark, tables["drivers"], table_path(data_dir, "drivers"))
+    attach_table(spark, tables["results_files"], table_path(data_dir, "results"))
+    columns = ", ".join("try_cast(statusId AS INT) AS statusId" if c == "statusId" else quote(c)
+                        for c in spark.table(tables["results_files"]).columns)
+    spark.sql(f"CREATE VIEW {quote(tables['results'])} AS SELECT {columns} FROM {quote(tables['results_files'])}")
     return tables
 
 
@@ -84,10 +64,12 @@ SILVER_RESULT_COLUMNS = ["resultId", "raceId", "driverId", "constructorId", "num
 
 
 def silver_results(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
-    """Current results (each race's latest drop), status id dropped, ingestion time and file added."""
-    data = bronze.drop("statusId")
-    tagged = data.withColumn("_file", base_name(F.col("_metadata.file_path")))
-    rows = _once(current_facts(tagged, "raceId", distinct=False), data.columns)
+    """Current results (each race's latest drop), status id dropped, ingestion time and file added.
+
+    Rows that differ only in their status id are different results and all stay.
+    """
+    tagged = bronze.withColumn("_file", base_name(F.col("_metadata.file_path")))
+    rows = _once(current_facts(tagged, "raceId", distinct=False), bronze.columns)
     return rows.select(*SILVER_RESULT_COLUMNS, F.lit(at).cast("timestamp").alias("ingestion_timestamp"),
                        F.col("_file").alias("file_path"))
 
@@ -102,11 +84,11 @@ def gold_driver_wins(silver_drivers_df: DataFrame, silver_results_df: DataFrame)
 def refresh_layers(spark: SparkSession, data_dir: str, lake: Lake, at: _dt.datetime | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold in order; one row count per table."""
     at = at or run_time()
-    bronze = register_bronze(spark, lake, raw_files(spark, data_dir, lake))
+    bronze = register_bronze(spark, data_dir, lake)
     silver_db = recreate_database(spark, lake, "silver")
     gold_db = recreate_database(spark, lake, "gold")
     sd = silver_drivers(spark.table(bronze["drivers"]), at)
-    sr = silver_results(spark.table(bronze["results"]), at)
+    sr = silver_results(spark.table(bronze["results_files"]), at)
     sd.write.mode("overwrite").saveAsTable(f"{silver_db}.drivers")
     sr.write.mode("overwrite").saveAsTable(f"{silver_db}.results")
     gold = gold_driver_wins(spark.table(f"{silver_db}.drivers"), spark.table(f"{silver_db}.results"))
@@ -128,21 +110,22 @@ def refresh_layers(spark: SparkSession, data_dir: str, lake: Lake, at: _dt.datet
 
 def bronze_drivers_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     lake = lake or new_lake(spark, "bronze_drivers")
-    tables = register_bronze(spark, lake, raw_files(spark, data_dir, lake))
+    tables = register_bronze(spark, data_dir, lake)
     return flat_bronze_drivers(spark.table(tables["drivers"]))
 
 
 def bronze_results_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     lake = lake or new_lake(spark, "bronze_results")
-    tables = register_bronze(spark, lake, raw_files(spark, data_dir, lake))
+    tables = register_bronze(spark, data_dir, lake)
     return spark.table(tables["results"])
 
 
 def _silver(spark: SparkSession, data_dir: str, lake: Lake, name: str, at: _dt.datetime) -> DataFrame:
-    tables = register_bronze(spark, lake, raw_files(spark, data_dir, lake))
+    tables = register_bronze(spark, data_dir, lake)
     database = recreate_database(spark, lake, "silver")
-    build = silver_drivers if name == "drivers" else silver_results
-    build(spark.table(tables[name]), at).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    rows = (silver_drivers(spark.table(tables["drivers"]), at) if name == "drivers"
+            else silver_results(spark.table(tables["results_files"]), at))
+    rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
     return spark.table(f"{database}.{name}")
 
 
@@ -162,8 +145,3 @@ def gold_driver_wins_job(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 def medallion_refresh_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     return refresh_layers(spark, data_dir, lake or new_lake(spark, "medallion"))
-
-
-def attach_results(spark: SparkSession, table: str, path: str) -> DataFrame:
-    attach_table(spark, table, path, partitioned=True)
-    return spark.table(table)

@@ -14,9 +14,13 @@ from paddock.operators.current import current_dimension, current_facts
 from paddock.sources.feeds import FEEDS, curate
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder ``data_dir``, as stored."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
