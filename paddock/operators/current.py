@@ -29,18 +29,15 @@ def current_dimension(df: DataFrame, date_column: str = "file_date") -> DataFram
     return df.filter(F.col(date_column) == latest_value(df, date_column)).distinct()
 
 
-def drop_day(column: str = "file_date"):
-    """A drop date (``yyyy-MM-dd``) as its day number, ordered as the text is.
+def latest_drop_per_race(df: DataFrame, race_column: str, date_column: str = "file_date") -> DataFrame:
+    """One row per race (NULL race included): ``_race`` and its latest drop date ``_latest``.
 
-    Taking the greatest day number keeps the per-race aggregate a hash
-    aggregate; the greatest string would need a sort-based aggregate.
+    Drop dates are compared as text, so a value that is no date still counts.  The greatest
+    text needs a sort-based aggregate; distinct (race, drop) pairs, which are hashed, leave it
+    little to sort.
     """
-    return F.unix_date(F.try_to_date(F.col(column), "yyyy-MM-dd"))
-
-
-def latest_drop_per_race(df: DataFrame, race_column: str, date_column: str = "file_date") -> DataFrame:
-    """One row per race (NULL race included): ``_race`` and its latest drop day ``_latest``."""
-    return df.groupBy(F.col(race_column).alias("_race")).agg(F.max(drop_day(date_column)).alias("_latest"))
+    sends = df.select(F.col(race_column).alias("_race"), F.col(date_column).alias("_drop")).distinct()
+    return sends.groupBy("_race").agg(F.max("_drop").alias("_latest"))
 
 
 def current_facts(
@@ -51,6 +48,6 @@ def current_facts(
     Rows with a NULL race form one race of their own.
     """
     latest = latest_drop_per_race(df, race_column, date_column)
-    condition = df[race_column].eqNullSafe(latest["_race"]) & (drop_day(date_column) == latest["_latest"])
+    condition = df[race_column].eqNullSafe(latest["_race"]) & (df[date_column] == latest["_latest"])
     kept = df.join(latest, condition, "left_semi")
     return kept.distinct() if distinct else kept

@@ -21,6 +21,7 @@ import threading
 import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from paddock.lake import Lake, materialize, new_lake, run_time
 from paddock.operators.changes import conflicting_keys, lowest_id_per_key, upsert
 from paddock.operators.chunks import accepted_drops, latest_drop_rows, upsert_run
 from paddock.operators.current import current_facts
-from paddock.operators.partitions import drop_and_append, overwrite_partitions, rows_per_partition
+from paddock.operators.partitions import drop_and_append, overwrite_partitions, rows_per_partition, touched_partitions
 from paddock.plans.audit import AUDIT_SCHEMA, audit_path, processed_batch_id
 from paddock.sinks import attach_table, ensure_database, spread_for_write, write_files
 from paddock.sources.feeds import DIMENSIONS, FACTS, FEEDS, Feed, curate
@@ -39,6 +40,15 @@ TIME_LIMITS = {"results": 1200}
 DEFAULT_TIME_LIMIT = 600
 
 
+# Drops applied together by a replay; its progress is recorded after each run.
+DROPS_PER_RUN = 16
+
+
+def runs_of(drops: list[str], size: int = DROPS_PER_RUN) -> list[list[str]]:
+    """Consecutive drops, ``size`` at a time."""
+    return [list(drops[start:start + size]) for start in range(0, len(drops), size)]
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float):
     """Cancel the Spark jobs started in this block once ``seconds`` have passed."""
@@ -227,14 +237,15 @@ def replace_races(spark: SparkSession, data_dir: str, lake: Lake, feed_name: str
 
 def replace_race_partitions_job(spark: SparkSession, data_dir: str, drops: list[str] | None = None,
                                 lake: Lake | None = None) -> DataFrame:
-    """Apply results drops in order: drop the races' partitions, then append.
+    """Create the table from the first results drop; for later ones, drop their races' partitions, then append.
 
-    The run is applied in one pass (each race from its latest drop in the run).
+    Later drops are applied in runs of :data:`DROPS_PER_RUN` (each race from its latest drop in the run).
     """
     lake = lake or new_lake(spark, "replace_results")
     drops = drops if drops is not None else drop_dates(spark, data_dir, ["results"])["results"]
-    if drops:
-        replace_races(spark, data_dir, lake, "results", list(drops), load_ts=run_time())
+    at = run_time()
+    for run in ([drops[:1]] if drops else []) + runs_of(drops[1:]):
+        replace_races(spark, data_dir, lake, "results", run, load_ts=at)
     return spark.table(processed_table(lake, FEEDS["results"])).select(
         "result_id", "race_id", "driver_id", "constructor_id", "points", "position", "position_text",
         "time", "file_date")
@@ -277,8 +288,7 @@ def upsert_batch(spark: SparkSession, lake: Lake, table: str, path: str, batch:
         _rebalanced(batch, by).write.partitionBy(by).format("parquet").option("path", path).saveAsTable(table)
         return "created"
     target = spark.table(table)
-    races = batch.select(F.col(by).alias("_race")).distinct()
-    touched = target.join(races, target[by].eqNullSafe(races["_race"]), "left_semi")
+    touched = touched_partitions(target, batch, by)
     if not conflicting_keys(touched, batch, keys).isEmpty():
         return "rejected"
     merged = materialize(spark, upsert(touched, batch.select(*target.columns), keys), lake)
@@ -299,16 +309,23 @@ def upsert_run_into(spark: SparkSession, lake: Lake, table: str, run: DataFrame,
                     drops: list[str], by: str = "race_id") -> list[tuple[str, str]]:
     """Merge a run of batches into an existing keyed target in one pass.
 
-    Only the target partitions the run touches are read and rewritten.
+    Only the target partitions the run touches are read and rewritten.  Every key includes
+    ``by``, so a race that the run carries once and the target lacks has nothing to merge with:
+    its rows go straight to the write.
     Returns each drop with its outcome, ``merged`` or ``rejected``.
     """
     target = spark.table(table)
     run = run.select(*target.columns)
-    races = run.select(F.col(by).alias("_race")).distinct()
-    touched = target.join(races, target[by].eqNullSafe(races["_race"]), "left_semi")
-    accepted = accepted_drops(touched, run, keys, drops)
-    merged = materialize(spark, upsert_run(touched, run, keys, accepted), lake)
-    overwrite_partitions(spark, _rebalanced(merged, by), table, by)
+    touched = touched_partitions(target, run, by)
+    sends = run.select(F.col(by).alias("_race"), F.col("file_date").alias("_drop")).unionByName(
+        touched.select(F.col(by).alias("_race"), F.lit("").alias("_drop"))).distinct()
+    again = materialize(spark, sends.groupBy("_race").count().filter("count > 1").select("_race"), lake)
+    several = run.join(again, run[by].eqNullSafe(again["_race"]), "left_semi")
+    single = run.join(again, run[by].eqNullSafe(again["_race"]), "left_anti")
+    accepted = accepted_drops(touched, several, keys, drops)
+    merged = materialize(spark, upsert_run(touched, several, keys, accepted), lake)
+    rows = merged.unionByName(single.filter(F.col("file_date").isin(accepted)))
+    overwrite_partitions(spark, _rebalanced(rows, by), table, by)
     return [(d, "merged" if d in accepted else "rejected") for d in drops]
 
 
@@ -420,7 +437,9 @@ def progress_path(lake: Lake) -> str:
 def completed_drops(spark: SparkSession, lake: Lake) -> set[str]:
     try:
         rows = spark.read.schema("file_date STRING, completed_at TIMESTAMP").parquet(progress_path(lake)).collect()
-    except Exception:
+    except AnalysisException as error:  # only progress that was never recorded is empty
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     return {r[0] for r in rows}
 
@@ -436,7 +455,7 @@ def apply_run(spark: SparkSession, data_dir: str, lake: Lake, drops: list[str],
             continue
         started = _dt.datetime.now(_dt.timezone.utc)
         if feed.is_fact:
-            count = replace_races(spark, data_dir, lake, feed.name, mine, load_ts=load_ts)
+            count = replace_races(spark, data_dir, lake, feed.name, mine, load_ts=load_ts, mode="overwrite")
         else:
             count = refresh_dimension(spark, data_dir, lake, feed.name, max(mine), load_ts=load_ts) or 0
         ended = _dt.datetime.now(_dt.timezone.utc)
@@ -446,14 +465,13 @@ def apply_run(spark: SparkSession, data_dir: str, lake: Lake, drops: list[str],
         _audit_rows(spark, lake, audit)
 
 
-def replay_drops(spark: SparkSession, data_dir: str, lake: Lake, chunk: int | None = None,
+def replay_drops(spark: SparkSession, data_dir: str, lake: Lake, chunk: int = DROPS_PER_RUN,
                  stop_after: int | None = None) -> list[str]:
     """Apply every drop not yet completed, in date order, ``chunk`` drops per load.
 
     A run of drops loaded together leaves the same tables as loading them one
-    by one, so by default all pending drops are one run.  Drops are recorded
-    as completed only after their run is written: a replay stopped anywhere
-    reruns at most one run, which is idempotent.  ``stop_after`` stops after
+    by one.  Drops are recorded as completed once their run is written: a
+    replay stopped anywhere reruns at most one run, which is idempotent.  ``stop_after`` stops after
     that many newly applied drops.  Returns the drops applied in this call.
     """
     present = drop_dates(spark, data_dir, list(FEEDS))
@@ -462,12 +480,10 @@ def replay_drops(spark: SparkSession, data_dir: str, lake: Lake, chunk: int | No
     pending = [d for d in every if d not in done]
     if stop_after is not None:
         pending = pending[:stop_after]
-    size = chunk or max(len(pending), 1)
     at = run_time()
     user = spark.sparkContext.sparkUser()
     applied = []
-    for start in range(0, len(pending), size):
-        run = pending[start:start + size]
+    for run in runs_of(pending, chunk):
         apply_run(spark, data_dir, lake, run, present, at, user)
         now = _dt.datetime.now(_dt.timezone.utc)
         spark.createDataFrame([(d, now) for d in run], "file_date STRING, completed_at TIMESTAMP").coalesce(

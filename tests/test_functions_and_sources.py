@@ -99,3 +99,12 @@ def test_multiline_json_files(spark, tmp_path):
             f' "position": {i}, "q1": "1:30.000", "q2": "\\\\N", "q3": "\\\\N"}}]\n')
     q = rows(read_feed_files(spark, QUALIFYING, str(folder)))
     assert [r[0] for r in q] == [1, 2] and q[0][7] == "\\N"
+
+
+def test_current_facts_keep_drops_whose_name_is_no_date(spark):
+    from paddock.operators.current import current_facts
+
+    # Invented drops; "latest" is no date and sorts after every date.
+    rows = [(1, 10, "2020-01-01"), (1, 11, "latest"), (2, 12, "first"), (None, 13, "2020-01-01"), (None, 14, "2020-01-02")]
+    df = spark.createDataFrame(rows, "raceId INT, v INT, file_date STRING")
+    assert sorted(r["v"] for r in current_facts(df, "raceId").collect()) == [11, 12, 14]

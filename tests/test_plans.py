@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from paddock.operators.partitions import touched_partitions
 from paddock.plans import analytics, quality, reports
 
 
@@ -34,3 +35,19 @@ def test_no_cartesian_product_or_python_udf(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, bad
+
+
+def test_a_batch_reads_only_its_own_partitions(spark, tmp_path):
+    # Invented rows: ten races in the target, of which the batch has one and rows without a race.
+    path = str(tmp_path / "target")
+    spark.range(1000).selectExpr("id AS v", "nullif(id % 10, 0) AS race_id").write.partitionBy("race_id").parquet(path)
+    target = spark.read.schema("v BIGINT, race_id BIGINT").parquet(path)
+    drop = str(tmp_path / "drop")
+    spark.createDataFrame([(3, "a"), (5, "b")], "race_id BIGINT, file_date STRING").write.parquet(drop)
+    batch = spark.read.parquet(drop).filter("file_date = 'a'")
+    touched = touched_partitions(target, batch, "race_id")
+    assert "dynamicpruning" in plan_text(touched)
+    assert {r[0] for r in touched.select("race_id").distinct().collect()} == {3}
+    with_null = batch.unionByName(spark.createDataFrame([(None, "a")], batch.schema))
+    assert {r[0] for r in touched_partitions(target, with_null, "race_id").select("race_id").distinct().collect()} == {3, None}
+    assert touched_partitions(target, with_null, "race_id").count() == 200
