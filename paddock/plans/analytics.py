@@ -117,39 +117,15 @@ def pit_stop_summary(stops: DataFrame) -> DataFrame:
         F.min_by(F.col("duration"), order).alias("longest_duration"))
 
 
-def lower_median(values: DataFrame, group: list[str], value: str, name: str, accuracy: int = 1000) -> DataFrame:
+def lower_median(values: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
     """The k-th smallest ``value`` per group with k = ceil(n/2), NULLs ignored; exact.
 
-    A whole group never has to be sorted in one task.  ``percentile_approx``
-    (a mergeable summary, rank error at most n/``accuracy``) brackets the
-    k-th value between two values of the group; counting the values below
-    the bracket leaves only the values inside it to be ranked.  A group whose
-    bracket misses the k-th value (possible only when the summary's bound is
-    not met) is ranked in full instead.
+    The aggregate counts distinct values, on the map side first, so its state does not grow
+    with repeated ones.
     """
-    rows = values.filter(F.col(value).isNotNull()).select(*group, value)
-    margin = 3.0 / accuracy
-    stats = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"))
-    stats = stats.select(*group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
-                         F.ceil(F.col("_n") / 2).alias("_k"))
-    tagged = _join_null_safe(rows, stats, group)
-    below = tagged.groupBy(*group).agg(
-        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-        F.count_if(F.col(value).between(F.col("_lo"), F.col("_hi"))).alias("_inside"))
-    bounds = _join_null_safe(stats, below, group)
-    ok = bounds.filter((F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside")))
-    inside = _join_null_safe(tagged.filter(F.col(value).between(F.col("_lo"), F.col("_hi"))).select(
-        *group, value), ok.select(*group, "_below", "_k"), group)
-    w = Window.partitionBy(*group).orderBy(value)
-    found = inside.withColumn("_r", F.row_number().over(w) + F.col("_below")).filter(
-        F.col("_r") == F.col("_k")).select(*group, F.col(value).alias(name))
-    missed = _join_null_safe(rows, ok.select(*group), group, "left_anti")
-    ranked = missed.select(*group, value, F.row_number().over(w).alias("_r"),
-                           F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_n"))
-    fallback = ranked.filter(F.col("_r") == F.ceil(F.col("_n") / 2)).select(*group, F.col(value).alias(name))
-    return found.unionByName(fallback)
+    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
+    return values.filter(F.col(value).isNotNull()).groupBy(*group).agg(
+        median.cast(values.schema[value].dataType).alias(name))
 
 
 def pit_duration_outliers(stops: DataFrame, factor: float = 3.0) -> DataFrame:
@@ -295,13 +271,17 @@ def race_summary(races: DataFrame, results: DataFrame, quali: DataFrame, laps: D
         F.min("driverId").alias("winner"))
     pole = quali.filter(F.col("position") == 1).groupBy(F.col("raceId").alias("race_id")).agg(
         F.min("driverId").alias("pole"))
-    best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
-    fastest = laps.join(best, ["raceId", "milliseconds"]).groupBy(F.col("raceId").alias("race_id")).agg(
-        F.min("driverId").alias("fastest"))
-    lap_count = laps.groupBy(F.col("raceId").alias("race_id")).agg(F.max("lap").alias("laps"))
+    # One pass over the laps: a row per race and driver, then per race.
+    per_driver = laps.groupBy("raceId", "driverId").agg(F.min("milliseconds").alias("best"), F.max("lap").alias("lap"))
+    timed = F.col("best").isNotNull() & F.col("driverId").isNotNull()
+    lap_facts = per_driver.groupBy(F.col("raceId").alias("race_id")).agg(
+        F.min("best").alias("_best"), F.min(F.when(timed, F.struct("best", "driverId"))).alias("_first"),
+        F.max("lap").alias("laps"))
+    lap_facts = lap_facts.select("race_id", "laps", F.when(
+        F.col("_first.best") == F.col("_best"), F.col("_first.driverId")).alias("fastest"))
     pit = stops.groupBy(F.col("raceId").alias("race_id")).agg(F.count(F.lit(1)).alias("pit_stops"))
     out = base
-    for part in (winner, pole, fastest, lap_count, pit):
+    for part in (winner, pole, lap_facts, pit):
         out = out.join(part, "race_id", "left")
     return out.select("race_id", "race_year", "round", "winner", "pole", "fastest", "laps",
                       F.coalesce(F.col("pit_stops"), F.lit(0)).alias("pit_stops"))

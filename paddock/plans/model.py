@@ -24,6 +24,9 @@ from paddock.sources.tables import current_table
 FEATURES = ["grid_slot", "driver_top10_rate", "driver_points_rate", "team_top10_rate", "team_points_rate",
             "has_history"]
 
+# The grid slot that stands for a start from the pit lane or an unknown one: behind a full grid.
+PIT_LANE_SLOT = 27
+
 
 def _form(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     """Top-ten rate and points per start of ``key`` per season, keyed to the next season."""
@@ -37,9 +40,7 @@ def _form(rows: DataFrame, key: str, prefix: str) -> DataFrame:
 def feature_rows(results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per result with its label and pre-race features."""
     rows = results_with_season(results, races)
-    cars = rows.groupBy("raceId").agg(F.count(F.lit(1)).alias("_cars"))
-    rows = rows.join(cars, "raceId")
-    slot = F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.col("_cars") + 1).cast("double")
+    slot = F.when(F.col("grid") > 0, F.col("grid")).otherwise(PIT_LANE_SLOT).cast("double")
     rows = rows.withColumn("grid_slot", slot).withColumn(
         "label", F.coalesce(F.col("position").between(1, 10), F.lit(False)).cast("double"))
     rows = rows.join(_form(rows, "driverId", "driver"), ["driverId", "race_year"], "left")

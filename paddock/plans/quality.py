@@ -19,11 +19,13 @@ from paddock.sources.tables import read_table
 def drop_diff(laps: DataFrame) -> DataFrame:
     """Per re-sent race and drop: lap keys added, removed, changed and unchanged against
     the previous drop that carried the race.  Rows without a race id belong to no race."""
-    rows = laps.filter(F.col("raceId").isNotNull()).select(
+    sends = laps.filter(F.col("raceId").isNotNull()).select("raceId", "file_date").distinct()
+    resent = sends.groupBy("raceId").count().filter("count > 1").select("raceId")
+    # Most races are sent once; their laps leave before anything is grouped.
+    rows = laps.join(resent, "raceId", "left_semi").select(
         "raceId", "driverId", "lap", "position", "time", "milliseconds", "file_date").distinct()
     keyed = rows.groupBy("raceId", "file_date", "driverId", "lap").agg(
         F.array_sort(F.collect_set(F.struct("position", "time", "milliseconds"))).alias("_set"))
-    sends = rows.select("raceId", "file_date").distinct()
     w = Window.partitionBy("raceId").orderBy("file_date")
     pairs = sends.select("raceId", "file_date", F.lag("file_date").over(w).alias("previous_file_date")).filter(
         F.col("previous_file_date").isNotNull())

@@ -1,19 +1,19 @@
 """Elo-style driver ratings, updated race by race from finishing orders.
 
 A rating depends on every earlier race, so races must be processed in date
-order; no two races can be rated independently.  The job walks the calendar
-one year at a time: a year's races are rated inside one grouped pandas task
-(a year is a bounded number of races, each a few dozen cars), starting from
-the ratings carried out of the previous years, and the ratings table is
-checkpointed after each year so lineage stays short.  Drivers absent from a
-year keep their rating untouched by that step.
+order; no two races can be rated independently.  The job walks the calendar in
+periods of a bounded number of entries: a period's races are rated inside one
+grouped pandas task, starting from the ratings carried out of the previous
+periods, and the ratings table is checkpointed after each period so lineage
+stays short.  Drivers absent from a period keep their rating untouched by that
+step.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.lake import Lake, materialize, new_lake
@@ -21,6 +21,8 @@ from paddock.sources.tables import current_table
 
 START = 1500.0
 K_FACTOR = 32.0
+# Entries (a driver in a race) rated in one task.
+PERIOD_ENTRIES = 100_000
 RATING_SCHEMA = "driver_id BIGINT, rating DOUBLE, races BIGINT"
 
 
@@ -29,8 +31,20 @@ def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
     r = races.select(F.col("race_id").alias("raceId"), "date")
     rows = results.filter(F.col("driverId").isNotNull() & F.col("positionOrder").isNotNull()).join(r, "raceId")
     return rows.groupBy("raceId", "date", "driverId").agg(F.min("positionOrder").alias("po")).select(
-        F.col("raceId").alias("race_id"), "date", F.col("driverId").alias("driver_id"), "po",
-        F.coalesce(F.year("date"), F.lit(-1)).alias("_period"))
+        F.col("raceId").alias("race_id"), "date", F.col("driverId").alias("driver_id"), "po")
+
+
+def with_periods(entries: DataFrame, size: int = PERIOD_ENTRIES) -> DataFrame:
+    """Entries with the number of their period: consecutive races of about ``size`` entries.
+
+    The running total is over one row per race.
+    """
+    so_far = Window.orderBy(F.col("date").asc_nulls_first(), "race_id").rowsBetween(Window.unboundedPreceding, -1)
+    races = entries.groupBy("race_id", "date").count().select(
+        F.col("race_id").alias("_race"), F.col("date").alias("_date"),
+        F.floor(F.coalesce(F.sum("count").over(so_far), F.lit(0)) / size).alias("_period"))
+    same = (entries["race_id"] == races["_race"]) & entries["date"].eqNullSafe(races["_date"])
+    return entries.join(races, same).drop("_race", "_date")
 
 
 def rate_period(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -56,9 +70,9 @@ def rate_period(pdf: pd.DataFrame) -> pd.DataFrame:
                          "races": [counts[i] for i in ids]})
 
 
-def elo_ratings(spark: SparkSession, entries: DataFrame, lake: Lake) -> DataFrame:
+def elo_ratings(spark: SparkSession, entries: DataFrame, lake: Lake, period_entries: int = PERIOD_ENTRIES) -> DataFrame:
     """Final rating and number of rated races per driver."""
-    entries = materialize(spark, entries, lake)
+    entries = materialize(spark, with_periods(materialize(spark, entries, lake), period_entries), lake)
     periods = sorted(r[0] for r in entries.select("_period").distinct().collect())
     state = spark.createDataFrame([], RATING_SCHEMA)
     for period in periods:
@@ -67,7 +81,7 @@ def elo_ratings(spark: SparkSession, entries: DataFrame, lake: Lake) -> DataFram
                              F.col("races").alias("prior_races"))
         rows = rows.join(prior, "driver_id", "left")
         rated = rows.groupBy("_period").applyInPandas(rate_period, RATING_SCHEMA)
-        untouched = state.join(rated.select("driver_id"), "driver_id", "left_anti")
+        untouched = state.join(rows.select("driver_id"), "driver_id", "left_anti")
         state = materialize(spark, untouched.unionByName(rated), lake)
     return state
 

@@ -56,3 +56,13 @@ def test_load_drop_reconciles(spark, small_dir):
     assert out and all(r["source_rows"] == r["table_rows"] for r in out)
     again = loads.load_drop(spark, small_dir, lake, dates[-1]).collect()
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, out), key=repr)
+
+
+def test_csv_copy_keeps_line_breaks(spark, small_dir):
+    # Made-up driver names with line breaks in them.
+    lake = new_lake(spark, "csv_breaks")
+    spark.sql(f"CREATE DATABASE {lake.db('p')}")
+    rr = reports.build_race_results(spark, small_dir, AT).limit(3).withColumn(
+        "driver_name", F.lit('Ann\nof "two, lines"\r\nand three'))
+    copy = catalog.export_csv(spark, rr, f"{lake.db('p')}.c", lake.path("c"))
+    assert [r["driver_name"] for r in copy.collect()] == ['Ann\nof "two, lines"\r\nand three'] * 3
