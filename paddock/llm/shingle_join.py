@@ -182,9 +182,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                          pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens.view(np.int64)))],
                         ["doc_id", "node", "fragment", "tokens"])
 
-        # Rows may share a stand-in's doc_id but not its text, so the set must be the same too.
+        # A stand-in has its set's least doc_id.  Joined on the set alone, segments are already where
+        # repeated rows are dropped, and move once.
+        stands = stand_ins.select("node", F.col("doc_id").alias("least_id"))
         return (docs.filter("doc_id IS NOT NULL").mapInArrow(cut, "doc_id long, node long, fragment int, tokens array<long>")
-                .join(stand_ins, ["doc_id", "node"]).select("node", "fragment", "tokens").dropDuplicates(["node", "fragment"]))
+                .join(stands, "node").filter("doc_id <= least_id").select("node", "fragment", "tokens").dropDuplicates(["node", "fragment"]))
 
     def overlapping(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, n_a, n_b) that are similar enough: overlaps per fragment, summed per pair."""
