@@ -246,3 +246,16 @@ def test_stint_lengths_brute_force(spark, small_dir):
             start = end + 1
     got = {tuple(r) for r in analytics.stint_lengths_job(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_ratings_do_not_depend_on_the_period_size(spark, small_dir):
+    from paddock.lake import new_lake
+    from paddock.sources.tables import current_table
+
+    entries = ratings.race_entries(current_table(spark, small_dir, "results"), current_table(spark, small_dir, "races"))
+    size = entries.count() // 3
+    several = ratings.elo_ratings(spark, entries, new_lake(spark, "elo_small"), size).collect()
+    one = {r["driver_id"]: r for r in ratings.elo_ratings(spark, entries, new_lake(spark, "elo_one")).collect()}
+    assert ratings.with_periods(entries, size).select("_period").distinct().count() > 2
+    assert len(several) == len(one)
+    assert all(abs(r["rating"] - one[r["driver_id"]]["rating"]) < 1e-6 and r["races"] == one[r["driver_id"]]["races"] for r in several)
