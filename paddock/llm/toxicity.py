@@ -1,7 +1,7 @@
 """Toxicity by a classifier chain.
 
-Categories are predicted one after another by linear models over the words of a document; each
-model also sees the probabilities of the categories before it.  In training these come from
+Categories are predicted one after another by linear models over the words of a document and
+their stems, so that inflected and compound words count too; each model also sees the probabilities of the categories before it.  In training these come from
 models fitted without the row in question (out-of-fold), as they would for a new document.
 """
 
@@ -15,26 +15,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paddock.llm.tallies import pack_numbers, unpack_numbers
-from paddock.llm.words import find_words, slices
+from paddock.llm.words import Words, byte_values, find_words, mixed, slices
 from paddock.sources.tables import read_table
 
 #: The most labelled documents that the models are fitted on.
 SAMPLE_ROWS = 10_000
-#: The most words used, and the least evidence each must have, as a share of the best word's: labels
-#: are noisy, and weak words mostly repeat the mistakes of a few copied documents.
-FEATURES = 256
-LEAST_SHARE = 0.4
+#: The most words and stems used; every language has an equal claim to them.
+FEATURES = 512
+#: The deviation from an even spread over both classes, in standard deviations, that a word must exceed.
+LEAST_DEVIATION = 3.5
+#: Characters from the start of a word that make its stems.
+STEMS = range(4, 8)
 _SLOTS = 1 << 20
-
-# Words that tell the kinds of toxic documents apart where the labels only say "toxic".
-INSULTS = ("idiot", "moron", "loser", "clown", "stupid")
-CONTEMPT = ("trash", "scum", "worthless", "pathetic", "disgusting")
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in ``STEMS``, the hashed stems and the numbers of the words that are longer."""
+    values = byte_values("alphanumeric")
+    begins = np.flatnonzero((words.data & 0xC0) != 0x80)
+    data = np.append(words.data, np.zeros(3, np.uint8))
+    character, inside = values[data[begins]], np.ones(len(begins), bool)
+    for k in (1, 2, 3):
+        inside &= (data[begins + k] & 0xC0) == 0x80
+        character = np.where(inside, character * _BASE + values[data[begins + k]], character)
+    first, end = np.searchsorted(begins, words.start), np.searchsorted(begins, words.end)
+    word, stem = np.arange(len(first)), np.zeros(len(first), np.uint64)
+    for length in range(1, STEMS.stop):
+        longer = end[word] - first[word] > length
+        word = word[longer]
+        stem = stem[longer] * _BASE + character[first[word] + length - 1]
+        if length in STEMS:
+            yield mixed(stem + np.uint64(length)), word
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word slots of each text, with the text's number."""
+    """Distinct slots of the words and stems of each text, with the text's number."""
     words = find_words(texts, "alphanumeric")
-    code = np.unique(words.text_of() * _SLOTS + (words.hashes & np.uint64(_SLOTS - 1)).astype(np.int64))
+    text_of = words.text_of()
+    code = np.unique(np.concatenate([text_of[word] * _SLOTS + (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+                                     for hashes, word in [(words.hashes, np.arange(len(text_of))), *_stems(words)]]))
     return code % _SLOTS, code // _SLOTS
 
 
@@ -75,18 +95,50 @@ class Chain:
         return x[:, x.shape[1] - len(self.weights):]
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], sample_rows: int = SAMPLE_ROWS,
-              folds: int = 4) -> Chain:
+def _telling_slots(slots: np.ndarray, text_of: np.ndarray, y: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """The slots whose texts differ most from the other texts of their language, by the signed root of chi-squared."""
+    ranked = []
+    for language in np.unique(languages):
+        own = languages == language
+        here = own[text_of]
+        total = np.bincount(slots[here], minlength=_SLOTS)
+        score = np.zeros(_SLOTS)
+        for k in range(y.shape[1]):
+            share = y[own, k].mean()
+            inside = np.bincount(slots[here], weights=y[text_of[here], k], minlength=_SLOTS)
+            score = np.maximum(score, np.abs(inside - total * share) / np.sqrt(total * share * (1 - share) + 1))
+        best = np.argsort(-score, kind="stable")[:FEATURES]
+        ranked.extend(enumerate(best[score[best] > LEAST_DEVIATION].tolist()))
+    return np.array(list(dict.fromkeys(slot for _, slot in sorted(ranked)))[:FEATURES], np.int64)
+
+
+def _two_kinds(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Part the texts of a category in two by the direction in which their features vary most."""
+    inside = x[y == 1]
+    if not len(inside):
+        return np.zeros((len(y), 2))
+    centred = x - inside.mean(0)
+    _, directions = np.linalg.eigh(centred[y == 1].T @ centred[y == 1])
+    direction = directions[:, -1] * np.sign(directions[np.abs(directions[:, -1]).argmax(), -1])
+    side = centred @ direction > 1e-9
+    return np.column_stack([(y == 1) & side, (y == 1) & ~side]).astype(float)
+
+
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], kinds_of: str | None = None,
+              sample_rows: int = SAMPLE_ROWS, folds: int = 4) -> Chain:
     """Fit a chain on at most ``sample_rows`` labelled documents, chosen by the hash of their id;
     of documents with the same words one counts.
 
     ``categories`` gives, in chain order, a 0/1 expression over the columns of ``labels`` and
-    ``text`` for each category; rows where one is null are left out.  A document without text
-    has no words.  With no labelled rows every probability is 0.5.
+    ``text`` for each category; rows where one is null are left out.  The documents of the category
+    ``kinds_of`` are parted in two kinds by their words, and ``kind_1`` and ``kind_2`` lead the
+    chain.  Words are chosen for each language if ``docs`` has a column ``lang``.  A document
+    without text has no words.  With no labelled rows every probability is 0.5.
     """
     chosen = labels.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        F.xxhash64("doc_id").alias("order"), "text", *(value.cast("int").alias(name) for name, value in categories.items())).dropna(subset=list(categories))
+    language = F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    rows = docs.select("doc_id", "text", language.alias("_lang")).join(F.broadcast(chosen), "doc_id").select(
+        F.xxhash64("doc_id").alias("order"), "_lang", "text", *(value.cast("int").alias(name) for name, value in categories.items())).dropna(subset=list(categories))
 
     names = list(categories)
 
@@ -96,31 +148,26 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column],
                 found, text_of = _words(part.column("text"))
                 first = np.searchsorted(text_of, np.arange(part.num_rows + 1))
                 packed = [pack_numbers(found[a:b], 3) for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("order"), *(part.column(c) for c in names), pa.array(packed, pa.binary())],
-                                                 ["order", *names, "words"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("order", "_lang", *names)), pa.array(packed, pa.binary())],
+                                                 ["order", "_lang", *names, "words"])
 
-    schema = ", ".join(["order long", *(f"`{name}` int" for name in categories), "words binary"])
+    schema = ", ".join(["order long, _lang string", *(f"`{name}` int" for name in categories), "words binary"])
     sample = sorted(rows.mapInArrow(slots, schema).collect(), key=lambda row: (bytes(row["words"]), row["order"]))
     sample = [row for k, row in enumerate(sample) if k == 0 or row["words"] != sample[k - 1]["words"]]
     found = [unpack_numbers(bytes(row["words"]), 3).astype(np.int64) for row in sample]
     y = np.array([[row[name] for name in categories] for row in sample], float).reshape(len(sample), len(categories))
     flat = np.concatenate([*found, np.zeros(0, np.int64)])
     text_of = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    telling = _telling_slots(flat, text_of, y, np.array([row["_lang"] for row in sample], object))
     column = np.full(_SLOTS, -1, np.int64)
-    if len(flat):  # the words that differ most between the classes, by the signed root of chi-squared
-        total = np.bincount(flat, minlength=_SLOTS)
-        score = np.zeros(_SLOTS)
-        for k in range(len(categories)):
-            share = y[:, k].mean()
-            inside = np.bincount(flat, weights=y[text_of, k], minlength=_SLOTS)
-            score = np.maximum(score, np.abs(inside - total * share) / np.sqrt(total * share * (1 - share) + 1))
-        best = np.argsort(-score, kind="stable")[:FEATURES]
-        best = best[score[best] > LEAST_SHARE * score[best[0]]]
-        column[best] = np.arange(len(best))
-    chain = Chain(list(categories), column, [])
+    column[telling] = np.arange(len(telling))
+    chain = Chain(names, column, [])
     x = chain.features(flat, text_of, len(found))
+    if kinds_of is not None:
+        y = np.column_stack([_two_kinds(x, y[:, names.index(kinds_of)]), y])
+        chain.categories = ["kind_1", "kind_2", *names]
     fold = np.array([row["order"] % folds for row in sample], int)
-    for k in range(len(categories)):
+    for k in range(len(chain.categories)):
         chain.weights.append(_fit(x, y[:, k]))
         unseen = np.full(len(found), 0.5)
         for out in range(folds):
@@ -152,15 +199,12 @@ def predict_chain(docs: DataFrame, chain: Chain) -> DataFrame:
 
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> Chain:
-    """The chain insult, contempt, toxic, from labels that only say whether a document is toxic."""
-    def names(words: tuple[str, ...]) -> Column:
-        return ((F.col("toxic") == 1) & F.coalesce(F.col("text"), F.lit("")).rlike(rf"(?i)\b({'|'.join(words)})\b")).cast("int")
-
-    return fit_chain(docs, labels.select("doc_id", "toxic"), {"insult": names(INSULTS), "contempt": names(CONTEMPT), "toxic": F.col("toxic")})
+    """The chain kind_1, kind_2, toxic: labels only say whether a document is toxic, so its kind is found from the words."""
+    return fit_chain(docs, labels.select("doc_id", "toxic"), {"toxic": F.col("toxic")}, kinds_of="toxic")
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its category probabilities, and whether it is rejected as toxic."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     scored = predict_chain(docs, toxicity_chain(docs, read_table(spark, data_dir, "labels")))
-    return scored.drop("text").withColumn("rejected", F.col("p_toxic") >= 0.5)
+    return scored.drop("text", "lang").withColumn("rejected", F.col("p_toxic") >= 0.5)

@@ -170,6 +170,21 @@ def test_toxicity_chain(spark):
     assert {r.doc_id for r in found} == {k for k in range(300) if k % 5 == 0}
 
 
+def test_toxic_stems_of_a_small_language(spark):
+    # Invented words; those of the language "bb" are only ever toxic by their stem.
+    pick = random.Random(7)
+    rows = []
+    for k in range(1200):
+        lang, toxic = ("bb" if k % 4 == 0 else "aa"), k % 5 == 0
+        words = pick.choices(["sun", "tree", "river", "stone"] if lang == "aa" else ["zon", "boom", "stroom", "steen"], k=12)
+        ends = "".join(pick.choices("abcdefgh", k=6))
+        rows.append((k, " ".join(words + ([f"vrééd{ends}" if lang == "bb" else "idiot"] if toxic else [f"good{ends}"])), lang, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    chain = toxicity.toxicity_chain(docs.drop("toxic"), docs.filter("doc_id < 800"))
+    found = toxicity.predict_chain(docs.filter("doc_id >= 800"), chain).filter("p_toxic >= 0.5").collect()
+    assert {r.doc_id for r in found} == set(range(800, 1200, 5))
+
+
 def test_languages(spark):
     sounds = {"aa": "ta ra la ma", "bb": "zik vik tik mik", "cc": "éou çoi ùne èle"}
     pick = random.Random(6)
