@@ -3,7 +3,8 @@
 Statistics of each document are transformed to a vector.  For every language and source the
 minimum covariance determinant finds the centre and spread of the most compact half of the
 vectors, which a minority of bad documents cannot pull away.  Documents at a large Mahalanobis
-distance from their group's centre are rejected.  All work is done with DataFrame functions.
+distance from their group's centre are rejected.  Small groups are judged by their language, and
+small languages by the whole corpus.  All work is done with DataFrame functions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
 LEAST_DEVIATION = (0.05, 0.05, 0.05, 0.05)
 #: The median and the 0.9999 quantile of a chi-squared variable with as many degrees of freedom as features.
 CHI2_MEDIAN, CHI2_LIMIT = 3.357, 23.513
-#: Groups with fewer rows are not judged.
+#: Groups with fewer rows get no estimate of their own.
 LEAST_ROWS = 50
 STEPS = 3
 
@@ -124,6 +125,20 @@ def robust_estimates(vectors: DataFrame, group: list[str]) -> DataFrame:
     return staged(chosen.select(*group, "_best.*"), "estimates")
 
 
+def _with_estimate(stats: DataFrame, passed: DataFrame) -> DataFrame:
+    """Add the estimate of each row's language and source, else of its language, else of all rows."""
+    levels = F.explode(F.array(*(F.struct(F.lit(level).alias("_level"), lang.alias("lang"), source.alias("source")) for level, lang, source in (
+        (0, F.col("lang"), F.col("source")), (1, F.col("lang"), F.lit(None).cast("string")), (2, F.lit(None).cast("string"), F.lit(None).cast("string"))))))
+    estimates = robust_estimates(passed.select(levels.alias("_group"), *FEATURES).select("_group.*", *FEATURES), ["_level", "lang", "source"])
+    values = [c for c in estimates.columns if c not in ("_level", "lang", "source")]
+    for level, keys in enumerate((["lang", "source"], ["lang"], [])):
+        own = estimates.filter(F.col("_level") == level).select(*(F.col(k).alias(f"_{k}") for k in keys), F.struct(*values).alias(f"_estimate_{level}"))
+        same = [stats[k].eqNullSafe(F.col(f"_{k}")) for k in keys] or F.lit(True)
+        stats = stats.join(own if level == 0 else F.broadcast(own), same, "left").drop(*(f"_{k}" for k in keys))
+    return stats.withColumn("_estimate", F.coalesce(*(f"_estimate_{level}" for level in range(3)))).select(
+        "*", "_estimate.*").drop("_estimate", *(f"_estimate_{level}" for level in range(3)))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Statistics of each document, base_failed by the fixed rules, distance, and whether it is kept.
 
@@ -131,14 +146,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     repeated windows.  Of the others, those are rejected whose squared distance from their
     language and source exceeds the 0.9999 quantile that normal vectors would have; the spread
     is never taken as less than the distances of the closer half show.  Null languages and
-    sources form groups of their own; groups of under 50 documents reject none.  Returns
-    doc_id and the columns named here, a row per input row.
+    sources form groups of their own.  A group with under 50 such documents is judged by its language
+    over all sources, a language with under 50 by all documents; a corpus of under 50 allows no
+    estimate, so only the rules hold there.  Returns doc_id and the columns named here, a row per input row.
     """
     stats = staged(_vectors(text_statistics(docs.select("doc_id", "text", "lang", "source"))).drop("text").withColumn(
         "base_failed", (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)), "text-statistics")
     passed = stats.filter(~F.col("base_failed"))
-    estimates = robust_estimates(passed.select("lang", "source", *FEATURES), ["lang", "source"]).withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    judged = _with_distance(stats.join(estimates, stats["lang"].eqNullSafe(F.col("_lang")) & stats["source"].eqNullSafe(F.col("_source")), "left"))
+    judged = _with_distance(_with_estimate(stats, passed))
     distance = F.col("_d2") / F.greatest(F.col("_scale"), F.lit(1.0))
     return judged.withColumn("distance", distance).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

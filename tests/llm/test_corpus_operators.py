@@ -147,6 +147,15 @@ def test_outliers_are_rejected(spark):
     assert [k for k, v in kept.items() if not v] == [99]
 
 
+def test_outliers_of_small_groups_are_rejected(spark):
+    pick = random.Random(8)
+    rows = [(k, " ".join(f"{pick.choice('abcdefgh')}{pick.randint(0, 9999)}" for _ in range(60)), "en", f"site {k % 9}") for k in range(90)]
+    odd = " ".join(f"x{k}$$$###" for k in range(60))
+    rows += [(100, odd, "en", "site 1"), (101, odd + " y", "fi", None), (102, rows[0][1], "fi", None), (103, odd + " z", None, "site 2")]
+    found = outliers.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(found) == len(rows) and {r.doc_id for r in found if not r.kept} == {100, 101, 103}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Invented personal data.
     rows = [(1, "Mr John Smith, a.b1@x.example.com, A.B1@X.EXAMPLE.COM"), (2, "+1 (743) 555-3824 and +1-743-555-3824"), (3, None),
