@@ -52,7 +52,10 @@ def _picked(words: str, hexadecimal: Column) -> Column:
 
 
 def _surrogate(key: str, kind: Column, identity: Column, attempt: Column) -> Column:
-    """A value of the same type, in the form that identities have."""
+    """A value of the same type, in the form that identities have.
+
+    Names grow by a syllable with each attempt, so there are always more than persons.
+    """
     drawn = F.sha2(F.concat_ws("\n", F.lit(key), kind, identity, attempt.cast("string")).cast("binary"), 256)
     digits = F.translate(drawn, "abcdef", "012345")
     size = F.length(identity)
@@ -68,7 +71,8 @@ def _surrogate(key: str, kind: Column, identity: Column, attempt: Column) -> Col
 
     def name(script: str) -> Column:
         first = F.when(male, _picked(_NAMES[script, "male"], F.substring(drawn, 1, 1))).otherwise(_picked(_NAMES[script, "female"], F.substring(drawn, 1, 1)))
-        last = F.concat(*(_picked(_SYLLABLES[script], F.substring(drawn, at, 1)) for at in (2, 3, 4, 5)))
+        syllables = F.array_join(F.transform(F.sequence(F.lit(2), F.lit(60)), lambda at: _picked(_SYLLABLES[script], F.substring(drawn, at, F.lit(1)))), "")
+        last = F.substring(syllables, F.lit(1), attempt * 2 + 8)
         return F.lower(F.concat(F.when(identity.rlike(r" .* "), F.concat(first, F.lit(" "))).otherwise(""), last))
 
     person = F.concat(title, F.when(identity.rlike(r" .*\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))

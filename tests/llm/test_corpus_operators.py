@@ -169,6 +169,12 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({out[k].text for k in range(1000, 1200)}) == 200
 
 
+def test_surrogates_suffice_for_any_number_of_names(spark):
+    names = spark.range(70_000).selectExpr("'person' AS kind", "concat('mr ', translate(cast(id AS string), '0123456789', 'qwrtpsdfgh')) AS identity")
+    found = surrogates.distinct_surrogates(names, "k")
+    assert found.count() == found.select("surrogate").distinct().count() == 70_000
+
+
 def test_toxicity_chain(spark):
     pick = random.Random(5)
     plain = [" ".join(pick.choices(["sun", "tree", "river", "stone", "bird"], k=12)) + f" n{k}" for k in range(300)]
