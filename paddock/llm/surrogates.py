@@ -3,8 +3,10 @@
 Every entity has an identity: a phone number its digits, a mail address its lower-case form.
 The surrogate follows from the identity and a secret key, so one person or account has the
 same surrogate everywhere.  It is of the same type and takes the format of the place it stands
-in.  Surrogates that two entities would share, or that equal a real value in the corpus, are
-drawn again.  All work is done with DataFrame functions.
+in.  Persons are found after a title; each word of their name is then an entity wherever the
+document has it, so that long and short forms of a name agree.  Surrogates that two entities
+would share, or that equal a real value in the corpus, are drawn again.  All work is done with
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from paddock.llm.stage import staged
 from paddock.sources.tables import read_table
 
 MALE_TITLES = ("Mr", "Herr", "Señor", "Monsieur", "Господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Frau", "Señora", "Madame", "Госпожа")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")
+OTHER_TITLES = ("Dr", "Prof")
 _NAMES = {
     ("latin", "male"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul",
     ("latin", "female"): "Anna Bella Clara Diana Emma Flora Greta Helena Ida Julia Katrin Laura Maria Nina Olga Paula",
@@ -24,7 +27,8 @@ _NAMES = {
 }
 _SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we zi lu", "cyrillic": "ба де фи го ка ле ми но па ре си то ва не зи лу"}
 
-_TITLE = rf"(?i:{'|'.join(MALE_TITLES + FEMALE_TITLES)})"
+_TITLES = rf"(?<!\p{{L}})(?:(?i:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? )++"
+_PERSON = rf"{_TITLES}\p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
 PATTERN = "|".join((
     r"(?<![\p{L}\w.+-])[\p{L}\w.+-]++@[\w-]++(?:\.[\w-]++)++",  # mail address
     r"(?<![\w.])[0-9a-fA-F]{32,}+(?!\w)",  # key or token
@@ -32,13 +36,13 @@ PATTERN = "|".join((
     r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\w)",  # phone number
     r"(?<![\w+])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)",
     r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",  # card or account number
-    rf"(?<!\p{{L}}){_TITLE}\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",  # titled person
 ))
 
 
 def _kind(value: Column) -> Column:
-    return (F.when(value.contains("@"), "mail").when(value.rlike(r"^\p{L}+\.? "), "person")
-            .when(value.rlike(r"^[0-9a-fA-F]{32,}$"), "token").when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
+    return (F.when(value.contains("@"), "mail").when(value.rlike(r"^[0-9a-fA-F]{32,}$"), "token")
+            .when(value.rlike(r"^\p{L}+$"), F.when(F.array_contains("_first", F.lower(value)), "first name").otherwise("surname"))
+            .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
             .when(value.rlike(r"^[+(]"), "phone").otherwise("number"))
 
 
@@ -66,18 +70,16 @@ def _surrogate(key: str, kind: Column, identity: Column, attempt: Column) -> Col
     phone = F.when(size >= 10, F.concat(F.substring(identity, F.lit(1), size - 10), F.substring(digits, 1, 3), F.lit("555"),
                                         F.substring(digits, 4, 4))).otherwise(F.substring(digits, F.lit(1), size))
     token = F.substring(F.repeat(F.concat(drawn, F.sha2(drawn.cast("binary"), 256)), (size / 128).cast("int") + 1), F.lit(1), size)
-    title = F.regexp_extract(identity, r"^(\p{L}+\.? )", 1)
-    male = F.regexp_extract(identity, r"^(\p{L}+)", 1).isin(*(t.lower() for t in MALE_TITLES))
 
     def name(script: str) -> Column:
-        first = F.when(male, _picked(_NAMES[script, "male"], F.substring(drawn, 1, 1))).otherwise(_picked(_NAMES[script, "female"], F.substring(drawn, 1, 1)))
         syllables = F.array_join(F.transform(F.sequence(F.lit(2), F.lit(60)), lambda at: _picked(_SYLLABLES[script], F.substring(drawn, at, F.lit(1)))), "")
-        last = F.substring(syllables, F.lit(1), attempt * 2 + 8)
-        return F.lower(F.concat(F.when(identity.rlike(r" .* "), F.concat(first, F.lit(" "))).otherwise(""), last))
+        first = F.when(F.col("female"), _picked(_NAMES[script, "female"], F.substring(drawn, 1, 1))).otherwise(_picked(_NAMES[script, "male"], F.substring(drawn, 1, 1)))
+        return F.lower(F.when(kind == "first name", F.concat(first, F.substring(syllables, F.lit(1), attempt * 2)))
+                       .otherwise(F.substring(syllables, F.lit(1), attempt * 2 + 8)))
 
-    person = F.concat(title, F.when(identity.rlike(r" .*\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+    person = F.when(identity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     return (F.when(kind == "mail", mail).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "token", token)
-            .when(kind == "person", person).otherwise(F.substring(digits, F.lit(1), size)))
+            .when(kind.isin("first name", "surname"), person).otherwise(F.substring(digits, F.lit(1), size)))
 
 
 def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
@@ -86,12 +88,15 @@ def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
         c.rlike(r"^\d$"), F.struct(F.concat(done["text"], F.substring(surrogate, done["at"], F.lit(1))).alias("text"), (done["at"] + 1).alias("at")))
         .otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["at"].alias("at"))), lambda done: done["text"])
     return (F.when(kind.isin("phone", "number"), digits).when((F.upper(value) == value) & (F.lower(value) != value), F.upper(surrogate))
-            .when(kind == "person", F.initcap(surrogate)).otherwise(surrogate))
+            .when(kind.isin("first name", "surname"), F.initcap(surrogate)).otherwise(surrogate))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate for every distinct (kind, identity), none shared and none equal to an identity."""
-    known = staged(entities.select("kind", "identity").distinct(), "entities")
+    """A surrogate for every distinct (kind, identity), none shared and none equal to an identity.
+
+    ``female`` says whether a first name stands after a female title; one such place is enough.
+    """
+    known = staged(entities.groupBy("kind", "identity").agg(F.bool_or("female").alias("female")), "entities")
     drawn = staged(known.withColumn("attempt", F.lit(0)).withColumn(
         "surrogate", _surrogate(key, F.col("kind"), F.col("identity"), F.col("attempt"))), "surrogates")
     while True:
@@ -103,28 +108,45 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return drawn.select("kind", "identity", "surrogate")
         attempt = F.col("attempt") + F.col("again").cast("int")
         drawn = staged(checked.select("kind", "identity", attempt.alias("attempt"), F.when(
-            F.col("again"), _surrogate(key, F.col("kind"), F.col("identity"), attempt)).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
+            F.col("again"), _surrogate(key, F.col("kind"), F.col("identity"), attempt)).otherwise(F.col("surrogate")).alias("surrogate"), "female"), "surrogates")
+
+
+def _with_names(docs: DataFrame) -> DataFrame:
+    """Add the first names of titled persons, those after a female title, and the pattern of all entities of the text."""
+    persons = F.regexp_extract_all("text", F.lit(_PERSON), F.lit(0))
+    named = docs.withColumn("_persons", F.transform(persons, lambda person: F.struct(
+        F.split(F.regexp_replace(person, f"^{_TITLES}", ""), " ").alias("names"),
+        person.rlike(rf"(?i)(?<!\p{{L}})(?:{'|'.join(FEMALE_TITLES)})\.? ").alias("female"))))
+    full = F.filter("_persons", lambda person: F.size(person["names"]) > 1)
+    words = F.array_distinct(F.flatten(F.transform("_persons", lambda person: person["names"])))
+    forms = F.array_distinct(F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word), F.initcap(word)))))
+    return named.withColumns({
+        "_first": F.transform(full, lambda person: F.lower(person["names"][0])),
+        "_female": F.transform(F.filter(full, lambda person: person["female"]), lambda person: F.lower(person["names"][0])),
+        "_pattern": F.when(F.size("_persons") > 0, F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})")))
+        .otherwise(F.lit(PATTERN))}).drop("_persons")
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_entities``, the number of places.
 
     Finds mail and IPv4 addresses, phone numbers, numbers of 13 to 19 digits, hexadecimal keys
-    of 32 or more, and persons after a title.  Texts without any, null ones too, stay as they
+    of 32 or more, and the names of persons that the text once gives a title, at every place and
+    each word of a name as a place of its own; titles stay.  Texts without any, null ones too, stay as they
     are.  Rows and columns are kept, repeated rows too; a column n_entities is replaced.
     """
     docs = docs.drop("n_entities")
     columns = docs.columns
-    has = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
-    found = staged(docs.filter(has).withColumn("_found", F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
+    has = F.coalesce(F.col("text").rlike(f"{PATTERN}|{_PERSON}"), F.lit(False))
+    found = staged(_with_names(docs.filter(has)).withColumn("_found", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
                    .withColumn("_row", F.monotonically_increasing_id()), "texts-with-entities")
-    places = found.select("_row", F.posexplode("_found").alias("at", "value")).withColumn("kind", _kind(F.col("value"))).withColumn(
-        "identity", _identity(F.col("kind"), F.col("value")))
+    places = found.select("_row", "_first", "_female", F.posexplode("_found").alias("at", "value")).withColumn("kind", _kind(F.col("value"))).withColumn(
+        "identity", _identity(F.col("kind"), F.col("value"))).withColumn("female", F.array_contains("_female", F.col("identity"))).drop("_first", "_female")
     replaced = places.join(distinct_surrogates(places, key), ["kind", "identity"]).select(
         "_row", F.struct("at", _in_format(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new")).alias("place"))
     by_row = replaced.groupBy("_row").agg(F.sort_array(F.collect_list("place"))["new"].alias("_new"))
     text = F.array_join(F.transform("_parts", lambda part, i: F.concat(part, F.coalesce(F.get("_new", i), F.lit("")))), "")
-    changed = found.join(by_row, "_row").withColumn("_parts", F.split("text", PATTERN, -1)).withColumn("text", text)
+    changed = found.join(by_row, "_row").withColumn("_parts", F.split("text", F.col("_pattern"), -1)).withColumn("text", text)
     return changed.select(*columns, F.size("_new").alias("n_entities")).unionByName(docs.filter(~has).withColumn("n_entities", F.lit(0)))
 
 

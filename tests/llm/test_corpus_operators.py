@@ -169,8 +169,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({out[k].text for k in range(1000, 1200)}) == 200
 
 
+def test_persons_keep_one_surrogate_in_all_forms(spark):
+    # Invented persons.
+    rows = [(1, "Mr John Smith met Mr Smith. John Smith, or SMITH, left; Smithers stayed."), (2, "Prof. Dr. Anna Weber and Miss Jones saw Weber and Dr Smith"),
+            (3, "John Smith has no title here")]
+    out = {r.doc_id: r.text for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    first, last = re.match(r"Mr (\w+) (\w+) met", out[1]).groups()
+    assert out[1] == f"Mr {first} {last} met Mr {last}. {first} {last}, or {last.upper()}, left; Smithers stayed."
+    assert {first, last}.isdisjoint({"John", "Smith"}) and out[3] == rows[2][1]
+    weber = re.match(r"Prof\. Dr\. \w+ (\w+) and Miss (\w+) saw (\w+) and Dr (\w+)$", out[2]).groups()
+    assert weber[0] == weber[2] != "Weber" and weber[1] != "Jones" and weber[3] == last
+
+
 def test_surrogates_suffice_for_any_number_of_names(spark):
-    names = spark.range(70_000).selectExpr("'person' AS kind", "concat('mr ', translate(cast(id AS string), '0123456789', 'qwrtpsdfgh')) AS identity")
+    names = spark.range(70_000).selectExpr("'surname' AS kind", "translate(cast(id AS string), '0123456789', 'qwrtpsdfgh') AS identity", "false AS female")
     found = surrogates.distinct_surrogates(names, "k")
     assert found.count() == found.select("surrogate").distinct().count() == 70_000
 
