@@ -191,7 +191,8 @@ def search(docs: DataFrame, queries: DataFrame, id_column: str = "item_id", top:
         m = F.lit(10) + F.expr(f"cast((cast(90 * n AS decimal(38, 0)) * {documents}) div {words} AS long)")
         sized = vectors.filter("doc_id IS NOT NULL AND size(terms) > 0").withColumn("m", m).withColumn("length", _length())
         # The longest vectors of all give every query a first threshold.
-        head = _best(sized.orderBy(F.desc("length"), "doc_id").limit(BUCKET_ROWS), asked, size, np.ones(len(block), np.int64), top)
+        longest = sized.select("length").orderBy(F.desc("length")).limit(BUCKET_ROWS).agg(F.min("length")).first()[0]
+        head = _best(sized.filter(F.col("length") >= F.lit(longest)), asked, size, np.ones(len(block), np.int64), top)
         least = np.ones(len(block), np.int64)
         for row in head.filter(F.col("rank") == top).select("query", "score").collect():
             least[row["query"]] = row["score"]
