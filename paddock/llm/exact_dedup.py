@@ -87,8 +87,9 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         identities = identities.unionByName(named.filter("blocks = 1").select("row", F.lit(level).alias("level"), "name"))
 
     members = staged(rows.filter("at = 0").select("row", "doc_id", "text_sha256").join(identities, "row"), "text-names")
-    groups = members.groupBy("level", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
+    # Written first, so that the join shuffles both sides and can split a name that many texts share.
+    groups = staged(members.groupBy("level", "name").agg(
+        F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")), "copy-groups")
     return members.join(groups, ["level", "name"]).select(
         "doc_id", F.col("last.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("last.row")).alias("kept"), "text_sha256")
