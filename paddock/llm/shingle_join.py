@@ -10,6 +10,10 @@ sets are one node.  In a long list of nodes that share a shingle, all are first
 the most promising one; afterwards only pairs that are not yet connected are left.  So a group
 of thousands of near copies takes about one comparison per copy, and no link that connects two
 groups is lost.
+
+Every node has a signature with a bit for each shingle or two: the parity of the number of its
+shingles that fall on that bit.  Two sets differ in at least as many shingles as their signatures
+differ in bits, so most pairs that are not similar are dropped before a set is moved.
 """
 
 from __future__ import annotations
@@ -20,11 +24,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paddock.llm.components import connected
 from paddock.llm.stage import staged
-from paddock.llm.tallies import tally
+from paddock.llm.tallies import pack_numbers, tally, unpack_numbers
 from paddock.llm.words import Words, find_words, mixed, slices, whole, windows
 from paddock.sources.tables import read_table
 
@@ -36,6 +40,8 @@ FRAGMENTS = 8
 MARKS = 1 << 21
 #: Lists up to this length are compared pair by pair at once.
 SHORT_LIST = 8
+#: Bytes of packed entries in a bucket, which is compared in one task's memory.
+BUCKET_BYTES = 16 << 20
 _CLASS_SHIFT = np.uint64(58)
 
 
@@ -118,6 +124,85 @@ def _nodes(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _signatures(tokens: np.ndarray, owner: np.ndarray, size: np.ndarray) -> pa.ListArray:
+    """For each text 2^k numbers of 64 bits, about a bit for each shingle; one number at least."""
+    numbers = np.int64(1) << np.ceil(np.log2(np.maximum(size, 128) / 128)).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(numbers)])
+    bits = np.zeros(offsets[-1], np.uint64)
+    place = (tokens >> np.uint64(6)).astype(np.int64) & (numbers[owner] - 1)
+    np.bitwise_xor.at(bits, offsets[owner] + place, np.uint64(1) << (tokens & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(bits.view(np.int64)))
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    """In how many bits two signatures differ; the longer one is folded to the length of the other."""
+    def folded(long: str, short: str) -> str:
+        return (f"transform({short}, (x, i) -> aggregate(sequence(i, size({long}) - 1, size({short})), 0L, (sum, k) -> sum ^ {long}[k]))")
+
+    return F.expr(f"aggregate(zip_with({folded(a, f'if(size({a}) < size({b}), {a}, {b})')}, "
+                  f"{folded(b, f'if(size({a}) < size({b}), {a}, {b})')}, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)")
+
+
+_ENTRY = ("tokens", "nodes", "sizes", "places", "known")
+
+
+def _packed(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the entries' columns as packed bytes."""
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=bucket[order[:1]] - 1))
+    packed = [[pack_numbers(column[order[a:b]].astype(np.uint64), size) for a, b in zip(cuts, [*cuts[1:], len(order)])]
+              for column, size in zip(columns, (8, 8, 4, 4, 1))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts].astype(np.int32)), *(pa.array(c, pa.binary()) for c in packed)],
+                                      ["bucket", *_ENTRY])
+
+
+def repeated_entries(profiles: DataFrame) -> DataFrame:
+    """The entries (token, node, n, i) of all prefixes whose token is in the prefix of another node too.
+
+    Most tokens are in one prefix only, so entries are packed, many to a row, and dealt out by token
+    to be compared.  Tokens that several nodes of one batch share are known to be repeated:
+    they take part with one entry per batch, however many documents hold them.
+    """
+    spark = profiles.sparkSession
+    entries = profiles.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-entries * 20 // BUCKET_BYTES))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, rows = np.unique(batch.column("node").to_numpy(), return_index=True)
+            lengths = batch.column("prefix").value_lengths().to_numpy()
+            starts, size = np.cumsum(lengths) - lengths, lengths[rows].astype(np.int64)
+            if not size.sum():
+                continue
+            i = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            token = batch.column("prefix").flatten().to_numpy()[np.repeat(starts[rows], size) + i]
+            order = np.argsort(token, kind="stable")
+            token, i, node = token[order], i[order], np.repeat(nodes, size)[order]
+            n = np.repeat(batch.column("n_shingles").to_numpy()[rows], size)[order]
+            first = np.diff(token, prepend=token[0] - 1) != 0
+            several = np.repeat(np.diff(np.flatnonzero(first), append=len(token)) > 1, np.diff(np.flatnonzero(first), append=len(token)))
+            bucket = (mixed(token[first].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            yield _packed(bucket, token[first], node[first], n[first], i[first], several[first])
+            if several.any():
+                yield _packed(-1 - node[several] % buckets, token[several], node[several], n[several], i[several], several[several])
+
+    def answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        token, node, n, i, known = (np.concatenate([unpack_numbers(value.as_py(), size) for value in table.column(name)]).view(np.int64)
+                                    for name, size in zip(_ENTRY, (8, 8, 4, 4, 1)))
+        if key[0].as_py() >= 0:
+            order = np.lexsort((node, token))
+            token, node, n, i, known = (x[order] for x in (token, node, n, i, known))
+            first = np.flatnonzero(np.diff(token, prepend=token[0] - 1))
+            size = np.diff(first, append=len(token))
+            shared = (node[first] != node[first + size - 1]) | (np.maximum.reduceat(known, first) > 0)
+            keep = np.repeat(shared, size) & (known == 0)
+            token, node, n, i = token[keep], node[keep], n[keep], i[keep]
+        return pa.table({"token": token, "node": node, "n": n, "i": i})
+
+    packed = profiles.select("node", "n_shingles", "prefix").mapInArrow(ask, "bucket int, " + ", ".join(f"{name} binary" for name in _ENTRY))
+    return packed.groupBy("bucket").applyInArrow(answer, "token long, node long, n long, i long").dropDuplicates(["token", "node"])
+
+
 def _fragment(tokens: np.ndarray) -> np.ndarray:
     """The global order is cut between classes."""
     return ((tokens >> _CLASS_SHIFT) * np.uint64(FRAGMENTS) >> np.uint64(6)).astype(np.int32)
@@ -146,21 +231,17 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                 offsets = np.concatenate([[0], np.cumsum(ahead)])
                 taken = np.repeat(first[:-1] - offsets[:-1], ahead) + np.arange(offsets[-1])
                 prefix = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens[taken].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(node, mask=size == 0), pa.array(size), prefix],
-                                                 ["doc_id", "node", "n_shingles", "prefix"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(node, mask=size == 0), pa.array(size), prefix,
+                                                  _signatures(tokens, owner, size)], ["doc_id", "node", "n_shingles", "prefix", "bits"])
 
-    profiles = staged(docs.mapInArrow(profile, "doc_id long, node long, n_shingles long, prefix array<long>"), "shingle-profiles")
-    nodes = profiles.filter("node IS NOT NULL").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    profiles = staged(docs.mapInArrow(profile, "doc_id long, node long, n_shingles long, prefix array<long>, bits array<long>"), "shingle-profiles")
     # Nothing before the first common shingle is shared, so an entry at place i can only reach an
     # overlap of n - i.  That is enough for partners of up to this many shingles:
     reach = F.floor((F.col("n") - F.col("i")) * (100 + percent) / percent) - F.col("n")
-    postings = nodes.select("node", "n", F.posexplode("prefix").alias("i", "token")).select("token", "node", "n", reach.alias("reach"))
-    # Most shingles have one entry; they leave before anything but their count is gathered.
-    repeated = postings.groupBy("token").agg(F.count("*").alias("entries")).filter("entries > 1")
-    several = staged(postings.join(repeated, "token"), "repeated-shingles")
-    lists = several.groupBy("token").agg(F.min("n").alias("least_n"), F.max(F.struct(F.col("reach") - F.col("n"), "node", "n", "reach")).alias("best"))
-    shared = staged(several.join(lists, "token").filter("reach >= least_n"), "shared-shingles")
+    several = staged(repeated_entries(profiles.filter("node IS NOT NULL")).select("token", "node", "n", reach.alias("reach")), "repeated-shingles")
+    lists = several.groupBy("token").agg(F.count("*").alias("entries"), F.min("n").alias("least_n"),
+                                         F.max(F.struct(F.col("reach") - F.col("n"), "node", "n", "reach")).alias("best"))
+    shared = staged(several.join(lists.filter("entries > 1"), "token").filter("reach >= least_n"), "shared-shingles")
 
     def segments_of(stand_ins: DataFrame) -> DataFrame:
         """The segments of some documents' sets.  Marks of a fixed size keep most others from being cut at all."""
@@ -190,10 +271,13 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     def overlapping(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, n_a, n_b) that are similar enough: overlaps per fragment, summed per pair."""
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         # One document stands for each node that is compared.
-        stand_ins = staged(profiles.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "stand-ins")
-        segments = staged(segments_of(stand_ins.filter("doc_id IS NOT NULL")), "segments")
+        stand_ins = staged(profiles.join(_ends(pairs), "node").groupBy("node").agg(
+            F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")), "stand-ins")
+        sides = [stand_ins.select(F.col("node").alias(end), F.col("bits").alias(f"bits_{end}")) for end in "ab"]
+        near = _differing_bits("bits_a", "bits_b") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+        pairs = staged(pairs.join(sides[0], "a").join(sides[1], "b").filter(near).select("a", "b", "n_a", "n_b"), "near-pairs")
+        segments = staged(segments_of(stand_ins.filter("doc_id IS NOT NULL").join(_ends(pairs), "node", "left_semi")), "segments")
         left = segments.select(F.col("node").alias("a"), "fragment", F.col("tokens").alias("tokens_a"))
         right = segments.select(F.col("node").alias("b"), "fragment", F.col("tokens").alias("tokens_b"))
         partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -201,11 +285,14 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         enough = F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent
         return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")).filter(enough).select("a", "b")
 
-    def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pairs from two sets of entries that share a shingle, can reach each other."""
-        band = F.floor(F.log(F.col("n")) / math.log(100 / (percent - 1))).cast("int")
+    def candidates(left: DataFrame, right: DataFrame, banded: bool = True) -> DataFrame:
+        """Pairs from two sets of entries that share a shingle and can reach each other.
+
+        In long lists only entries of neighbouring size bands meet.
+        """
+        band = F.floor(F.log(F.col("n")) / math.log(100 / (percent - 1))).cast("int") if banded else F.lit(0)
         left = left.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"),
-                           F.col("root").alias("root_a"), F.explode(F.array(band - 1, band, band + 1)).alias("band"))
+                           F.col("root").alias("root_a"), F.explode(F.array(band - 1, band, band + 1) if banded else F.array(band)).alias("band"))
         right = right.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"),
                              F.col("root").alias("root_b"), band.alias("band"))
         near = ((F.col("n_b") <= F.col("reach_a")) & (F.col("n_a") <= F.col("reach_b")) & (F.col("root_a") != F.col("root_b"))
@@ -217,7 +304,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     led = _ordered(shared.filter((F.col("entries") > SHORT_LIST) & (F.col("node") != F.col("best.node"))
                                  & (F.col("n") <= F.col("best.reach")) & (F.col("best.n") <= F.col("reach")))
                    .select(F.col("node").alias("a"), F.col("best.node").alias("b"), F.col("n").alias("n_a"), F.col("best.n").alias("n_b")))
-    compared = staged(candidates(short, short).unionByName(led).distinct(), "compared-pairs")
+    compared = staged(candidates(short, short, banded=False).unionByName(led).distinct(), "compared-pairs")
     links = staged(overlapping(compared), "similar-pairs")
     roots = staged(connected(links), "first-roots")
     # What is left in long lists: pairs of which one is not yet connected with the list's best entry.
@@ -239,6 +326,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The nodes that are in a pair."""
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     turned = F.col("a") > F.col("b")
     return pairs.filter("a <> b").select(
