@@ -8,6 +8,9 @@
 * Keyed upserts (:func:`upsert_drops`) merge drops into a target instead,
   keeping rows a re-sent race no longer lists.
 
+A feed's raw rows come from a folder of feed tables or from any function of the feed's name
+(:data:`Source`), such as a reader of raw files.
+
 Fact tables are partitioned by ``race_id``; a drop touches only its races'
 partitions, so a load costs the size of the drop, not of the table.  Writes
 are spread on the partition column (:func:`paddock.sinks.spread_for_write`):
@@ -17,8 +20,10 @@ all tasks write folders at once and a hot race is split over several files.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import threading
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -40,15 +45,58 @@ TIME_LIMITS = {"results": 1200}
 DEFAULT_TIME_LIMIT = 600
 
 
-# Drops applied together by a replay; its progress is recorded after each run.
-DROPS_PER_RUN = 16
+# Raw rows that a replay applies together; its progress is recorded after each such run of drops.
+ROWS_PER_RUN = 50_000_000
+
+# A folder of feed tables, or a function that gives a feed's raw rows by its name.
+Source = str | Callable[[str], DataFrame]
+
 
+def feed_rows(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """The raw rows of one feed, tagged with ``file_date``."""
+    return source(name) if callable(source) else read_table(spark, source, name)
 
-def runs_of(drops: list[str], size: int = DROPS_PER_RUN) -> list[list[str]]:
+
+def runs_of(drops: list[str], size: int) -> list[list[str]]:
     """Consecutive drops, ``size`` at a time."""
     return [list(drops[start:start + size]) for start in range(0, len(drops), size)]
 
 
+def runs_by_rows(drops: list[str], rows: dict[str, int], limit: int = ROWS_PER_RUN) -> list[list[str]]:
+    """Consecutive drops, as many together as hold at most ``limit`` rows (one at least)."""
+    runs, held = [], 0
+    for drop in drops:
+        if not runs or held + rows[drop] > limit:
+            runs.append([])
+            held = 0
+        runs[-1].append(drop)
+        held += rows[drop]
+    return runs
+
+
+def run_sources(spark: SparkSession, source: Source, lake: Lake, feeds: list[str], runs: list[list[str]]) -> list[Source]:
+    """Where each run finds its rows.
+
+    With more than two runs the rows are first written once, a folder per run, so that a run reads
+    its own rows only and every row is read a fixed number of times.
+    """
+    if len(runs) <= 2:
+        return [source] * len(runs)
+    root, ends = lake.path("_runs", uuid.uuid4().hex), F.array(*(F.lit(run[-1]) for run in runs))
+    schemas = {}
+    for name in feeds:
+        rows = feed_rows(spark, source, name).filter(F.col("file_date").isin([drop for run in runs for drop in run]))
+        number = F.size(F.filter(ends, lambda end: end < F.col("file_date")))
+        rows = rows.withColumn("_run", number)
+        schemas[name] = rows.schema
+        rows.write.partitionBy("_run").parquet(f"{root}/{name}")
+
+    def of_run(number: int) -> Source:
+        return lambda name: spark.read.schema(schemas[name]).parquet(f"{root}/{name}").filter(F.col("_run") == number).drop("_run")
+
+    return [of_run(number) for number in range(len(runs))]
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float):
     """Cancel the Spark jobs started in this block once ``seconds`` have passed."""
@@ -86,12 +134,21 @@ def read_back(spark: SparkSession, feed: Feed, path: str, schema) -> DataFrame:
 
 def load_feed(spark: SparkSession, feed_name: str, raw: DataFrame, lake: Lake,
               file_name: str | None = None, load_ts: _dt.datetime | None = None) -> DataFrame:
-    """Curate raw rows, replace the feed's curated table and return it read back."""
+    """Curate raw rows, replace the feed's curated table and return it read back.
+
+    The rows written are counted in the write and compared with those read back.
+    """
     feed = FEEDS[feed_name]
     curated = curate(feed, raw, file_name if file_name is not None else feed.name, load_ts or run_time())
     path = lake.path("processed", feed.name)
-    write_files(_rebalanced(curated, feed.partition_by), path, feed.partition_by)
-    return read_back(spark, feed, path, curated.schema)
+    seen = Observation()
+    counted = curated.observe(seen, F.count(F.lit(1)).alias("rows"))
+    write_files(_rebalanced(counted, feed.partition_by), path, feed.partition_by)
+    table = read_back(spark, feed, path, curated.schema)
+    written, held = seen.get.get("rows", 0), table.count()
+    if written != held:
+        raise RuntimeError(f"{feed.name}: {written} rows written, {held} read back")
+    return table
 
 
 def load_feed_job(spark: SparkSession, data_dir: str, feed_name: str, file_date: str | None = None,
@@ -134,7 +191,10 @@ def load_qualifying_job(spark: SparkSession, data_dir: str, **params) -> DataFra
 
 
 def _audit_rows(spark: SparkSession, lake: Lake, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path(lake))
+    try:
+        spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path(lake))
+    except Exception as exc:  # a load never fails because of its audit
+        logging.getLogger(__name__).warning("%d audit rows not written: %s", len(rows), exc)
 
 
 def load_all_feeds(spark: SparkSession, data_dir: str, lake: Lake, file_date: str | None = None,
@@ -167,22 +227,27 @@ def load_all_feeds_job(spark: SparkSession, data_dir: str, lake: Lake | None = N
 # --------------------------------------------------------- drops over time
 
 
-def drop_dates(spark: SparkSession, data_dir: str, feeds: list[str]) -> dict[str, list[str]]:
-    """The drop dates present in each feed table (a few hundred short strings), in one job."""
-    parts = [read_table(spark, data_dir, name).select(F.lit(name).alias("feed"), "file_date") for name in feeds]
+def drop_rows(spark: SparkSession, data_dir: Source, feeds: list[str]) -> dict[str, dict[str, int]]:
+    """For each feed the rows of every drop, by date (a few hundred numbers), in one job."""
+    parts = [feed_rows(spark, data_dir, name).select(F.lit(name).alias("feed"), "file_date") for name in feeds]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    out: dict[str, list[str]] = {name: [] for name in feeds}
-    for row in union.distinct().collect():
-        out[row["feed"]].append(row["file_date"])
-    return {name: sorted(dates) for name, dates in out.items()}
+    out: dict[str, dict[str, int]] = {name: {} for name in feeds}
+    for feed, date, rows in sorted(map(tuple, union.groupBy("feed", "file_date").count().collect())):
+        out[feed][date] = rows
+    return out
+
 
+def drop_dates(spark: SparkSession, data_dir: Source, feeds: list[str]) -> dict[str, list[str]]:
+    """The drop dates present in each feed, in order."""
+    return {name: list(rows) for name, rows in drop_rows(spark, data_dir, feeds).items()}
 
-def _curated_batch(spark: SparkSession, data_dir: str, feed: Feed, drops: str | list[str],
+
+def _curated_batch(spark: SparkSession, data_dir: Source, feed: Feed, drops: str | list[str],
                    file_name: str | None, load_ts: _dt.datetime | None) -> DataFrame:
     """Curated rows of one drop, or of a run of drops (each race from its latest drop)."""
-    raw = read_table(spark, data_dir, feed.name)
+    raw = feed_rows(spark, data_dir, feed.name)
     if isinstance(drops, str):
         raw = raw.filter(F.col("file_date") == drops)
     else:
@@ -197,7 +262,7 @@ def processed_table(lake: Lake, feed: Feed) -> str:
     return lake.table("processed", feed.name)
 
 
-def refresh_dimension(spark: SparkSession, data_dir: str, lake: Lake, feed_name: str,
+def refresh_dimension(spark: SparkSession, data_dir: Source, lake: Lake, feed_name: str,
                       file_date: str | list[str],
                       file_name: str | None = None, load_ts: _dt.datetime | None = None) -> int | None:
     """Replace a dimension with drop ``file_date``'s snapshot; unchanged if the drop has none.
@@ -216,22 +281,43 @@ def refresh_dimension(spark: SparkSession, data_dir: str, lake: Lake, feed_name:
     return seen.get["rows"]
 
 
-def replace_races(spark: SparkSession, data_dir: str, lake: Lake, feed_name: str, file_date: str | list[str],
+def races_sent(spark: SparkSession, data_dir: Source, feed: Feed, drops: list[str]) -> DataFrame:
+    """The races of a run of drops, each with the latest drop that carries it, from two raw columns."""
+    sends = feed_rows(spark, data_dir, feed.name).filter(F.col("file_date").isin(drops))
+    return sends.groupBy(F.col(feed.race_column).alias("race_id")).agg(F.max("file_date").alias("file_date"))
+
+
+def superseded_races(table: DataFrame, sent: DataFrame) -> DataFrame:
+    """The races sent of which the table already holds a later drop."""
+    held = touched_partitions(table, sent, "race_id").groupBy(F.col("race_id").alias("_race")).agg(F.max("file_date").alias("_held"))
+    return sent.join(held, sent["race_id"].eqNullSafe(held["_race"]) & (held["_held"] > sent["file_date"])).select("_race")
+
+
+def replace_races(spark: SparkSession, data_dir: Source, lake: Lake, feed_name: str, file_date: str | list[str],
                   file_name: str | None = None, load_ts: _dt.datetime | None = None,
-                  mode: str = "drop_and_append") -> int:
+                  mode: str = "drop_and_append", only_newer: bool = False) -> int:
     """Replace, in a fact table, every race present in a drop; returns the rows written.
 
     Given a run of drops, each race is replaced once by its latest drop in the
-    run, which leaves the table the drops would leave applied one by one.
+    run, which leaves the table the drops would leave applied one by one.  With ``only_newer``
+    a race stays as it is if the table holds it from a later drop.
     """
     feed = FEEDS[feed_name]
     ensure_database(spark, lake, "processed")
-    seen = Observation()
+    table = processed_table(lake, feed)
+    sent = races_sent(spark, data_dir, feed, [file_date] if isinstance(file_date, str) else file_date)
     batch = _curated_batch(spark, data_dir, feed, file_date, file_name, load_ts or run_time())
+    if only_newer and spark.catalog.tableExists(table):
+        # Written first: the batch must not read the table it is about to change.
+        later = materialize(spark, superseded_races(spark.table(table), sent), lake)
+        sent, batch = (df.join(later, df["race_id"].eqNullSafe(later["_race"]), "left_anti") for df in (sent, batch))
+    seen = Observation()
     batch = _rebalanced(batch.observe(seen, F.count(F.lit(1)).alias("rows")), "race_id")
-    replace = drop_and_append if mode == "drop_and_append" else overwrite_partitions
     # Managed table: dropping a partition must delete its files, not only its catalog entry.
-    replace(spark, batch, processed_table(lake, feed), "race_id")
+    if mode == "drop_and_append":
+        drop_and_append(spark, batch, table, "race_id", values=sent.select("race_id"))
+    else:
+        overwrite_partitions(spark, batch, table, "race_id")
     return seen.get.get("rows", 0)
 
 
@@ -239,13 +325,15 @@ def replace_race_partitions_job(spark: SparkSession, data_dir: str, drops: list[
                                 lake: Lake | None = None) -> DataFrame:
     """Create the table from the first results drop; for later ones, drop their races' partitions, then append.
 
-    Later drops are applied in runs of :data:`DROPS_PER_RUN` (each race from its latest drop in the run).
+    Later drops are applied in runs of at most :data:`ROWS_PER_RUN` rows (each race from its latest drop in the run).
     """
     lake = lake or new_lake(spark, "replace_results")
-    drops = drops if drops is not None else drop_dates(spark, data_dir, ["results"])["results"]
+    rows = drop_rows(spark, data_dir, ["results"])["results"]
+    drops = drops if drops is not None else list(rows)
     at = run_time()
-    for run in ([drops[:1]] if drops else []) + runs_of(drops[1:]):
-        replace_races(spark, data_dir, lake, "results", run, load_ts=at)
+    runs = ([drops[:1]] if drops else []) + runs_by_rows(drops[1:], {drop: rows.get(drop, 0) for drop in drops})
+    for run, source in zip(runs, run_sources(spark, data_dir, lake, ["results"], runs)):
+        replace_races(spark, source, lake, "results", run, load_ts=at)
     return spark.table(processed_table(lake, FEEDS["results"])).select(
         "result_id", "race_id", "driver_id", "constructor_id", "points", "position", "position_text",
         "time", "file_date")
@@ -444,10 +532,14 @@ def completed_drops(spark: SparkSession, lake: Lake) -> set[str]:
     return {r[0] for r in rows}
 
 
-def apply_run(spark: SparkSession, data_dir: str, lake: Lake, drops: list[str],
-              present: dict[str, list[str]], load_ts: _dt.datetime, user: str | None = None) -> None:
+def apply_run(spark: SparkSession, data_dir: Source, lake: Lake, drops: list[str],
+              present: dict[str, list[str]], load_ts: _dt.datetime, user: str | None = None,
+              only_newer: bool = False) -> None:
     """Apply a run of consecutive drops as one load: each dimension from its latest
-    snapshot in the run, each fact race from its latest drop in the run."""
+    snapshot in the run, each fact race from its latest drop in the run.
+
+    With ``only_newer``, dimensions and races that the tables hold from a later drop stay as they are.
+    """
     audit = []
     for feed in DIMENSIONS + FACTS:
         mine = [d for d in drops if d in present[feed.name]]
@@ -455,7 +547,9 @@ def apply_run(spark: SparkSession, data_dir: str, lake: Lake, drops: list[str],
             continue
         started = _dt.datetime.now(_dt.timezone.utc)
         if feed.is_fact:
-            count = replace_races(spark, data_dir, lake, feed.name, mine, load_ts=load_ts, mode="overwrite")
+            count = replace_races(spark, data_dir, lake, feed.name, mine, load_ts=load_ts, mode="overwrite", only_newer=only_newer)
+        elif only_newer and (held_snapshot(spark, lake, feed) or "") > max(mine):
+            continue
         else:
             count = refresh_dimension(spark, data_dir, lake, feed.name, max(mine), load_ts=load_ts) or 0
         ended = _dt.datetime.now(_dt.timezone.utc)
@@ -465,26 +559,40 @@ def apply_run(spark: SparkSession, data_dir: str, lake: Lake, drops: list[str],
         _audit_rows(spark, lake, audit)
 
 
-def replay_drops(spark: SparkSession, data_dir: str, lake: Lake, chunk: int = DROPS_PER_RUN,
+def held_snapshot(spark: SparkSession, lake: Lake, feed: Feed) -> str | None:
+    """The drop that a dimension table's rows come from; None without a table or rows."""
+    table = processed_table(lake, feed)
+    return spark.table(table).agg(F.max("file_date")).first()[0] if spark.catalog.tableExists(table) else None
+
+
+def replay_drops(spark: SparkSession, data_dir: Source, lake: Lake, chunk: int | None = None,
                  stop_after: int | None = None) -> list[str]:
-    """Apply every drop not yet completed, in date order, ``chunk`` drops per load.
+    """Apply every drop not yet completed, in date order, in runs of at most :data:`ROWS_PER_RUN` rows.
 
     A run of drops loaded together leaves the same tables as loading them one
     by one.  Drops are recorded as completed once their run is written: a
-    replay stopped anywhere reruns at most one run, which is idempotent.  ``stop_after`` stops after
-    that many newly applied drops.  Returns the drops applied in this call.
+    replay stopped anywhere reruns at most one run, which is idempotent.  A drop that arrives
+    late, after newer ones were loaded, only adds what they do not hold.  ``chunk`` sets a number of
+    drops per run instead; ``stop_after`` stops after that many newly applied drops.  Returns
+    the drops applied in this call.
     """
-    present = drop_dates(spark, data_dir, list(FEEDS))
-    every = sorted({d for dates in present.values() for d in dates})
+    rows = drop_rows(spark, data_dir, list(FEEDS))
+    present = {name: list(dates) for name, dates in rows.items()}
+    every = {}
+    for dates in rows.values():
+        for drop, count in dates.items():
+            every[drop] = every.get(drop, 0) + count
     done = completed_drops(spark, lake)
-    pending = [d for d in every if d not in done]
+    pending = [d for d in sorted(every) if d not in done]
     if stop_after is not None:
         pending = pending[:stop_after]
     at = run_time()
     user = spark.sparkContext.sparkUser()
     applied = []
-    for run in runs_of(pending, chunk):
-        apply_run(spark, data_dir, lake, run, present, at, user)
+    runs = runs_of(pending, chunk) if chunk else runs_by_rows(pending, every)
+    for run, source in zip(runs, run_sources(spark, data_dir, lake, list(FEEDS), runs)):
+        late = any(run[0] < earlier for earlier in done)
+        apply_run(spark, source, lake, run, present, at, user, only_newer=late)
         now = _dt.datetime.now(_dt.timezone.utc)
         spark.createDataFrame([(d, now) for d in run], "file_date STRING, completed_at TIMESTAMP").coalesce(
             1).write.mode("append").parquet(progress_path(lake))
@@ -493,18 +601,16 @@ def replay_drops(spark: SparkSession, data_dir: str, lake: Lake, chunk: int = DR
 
 
 def replay_report(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Per fact feed and race: rows and source drop; per dimension: rows and snapshot."""
-    parts = []
-    for feed in FACTS:
-        per_race = rows_per_partition(spark.table(processed_table(lake, feed)))
-        parts.append(per_race.select(F.lit(feed.name).alias("feed"), "race_id", "rows", "file_date"))
-    for feed in DIMENSIONS:
-        dim = spark.table(processed_table(lake, feed))
-        parts.append(dim.agg(F.count(F.lit(1)).alias("rows"), F.max("file_date").alias("file_date")).select(
-            F.lit(feed.name).alias("feed"), F.lit(None).cast("bigint").alias("race_id"), "rows", "file_date"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Per fact feed and race: rows and source drop; per dimension: rows and snapshot.  A feed never sent has no row."""
+    out = spark.createDataFrame([], "feed STRING, race_id BIGINT, rows BIGINT, file_date STRING")
+    for feed in FACTS + DIMENSIONS:
+        if not spark.catalog.tableExists(processed_table(lake, feed)):
+            continue
+        table = spark.table(processed_table(lake, feed))
+        rows = rows_per_partition(table) if feed.is_fact else table.agg(
+            F.count(F.lit(1)).alias("rows"), F.max("file_date").alias("file_date"))
+        race = F.col("race_id") if feed.is_fact else F.lit(None).cast("bigint").alias("race_id")
+        out = out.unionByName(rows.select(F.lit(feed.name).alias("feed"), race, "rows", "file_date"))
     return out
 
 
