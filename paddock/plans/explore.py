@@ -101,3 +101,12 @@ def race_timestamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upper_driver_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return upper_names(current_table(spark, data_dir, "drivers"))
+
+
+def filter_ranges_job(spark: SparkSession, data_dir: str, ranges: tuple[tuple[int, int], ...] = ((1, 5), (5, 20))) -> DataFrame:
+    """Current drivers whose id lies in any of the inclusive ``ranges``, each once, with upper-cased names."""
+    inside = F.lit(False)
+    for low, high in ranges:
+        inside = inside | F.col("driverId").between(low, high)
+    return current_table(spark, data_dir, "drivers").filter(inside).select(
+        F.col("driverId").alias("driver_id"), "dob", F.upper("name.forename").alias("forename"), F.upper("name.surname").alias("surname"))
