@@ -35,7 +35,7 @@ class Phrases:
     items: list[list[str]]
 
 
-def benchmark_phrases(items: list[tuple[str, str]], window: int) -> Phrases:
+def benchmark_phrases(items: list[tuple[str | None, str]], window: int) -> Phrases:
     """Every ``window`` consecutive words of an item; an item with fewer words is one phrase."""
     words = find_words(pa.array([text for _, text in items], pa.large_string()), "alphanumeric")
     vocabulary = np.unique(words.hashes)
@@ -48,19 +48,20 @@ def benchmark_phrases(items: list[tuple[str, str]], window: int) -> Phrases:
     table = np.zeros((len(owners), window), np.int64)
     for k, phrase in enumerate(owners):
         table[k, : len(phrase)] = phrase
-    return Phrases(vocabulary, table, np.array([len(p) for p in owners], np.int64), [sorted(x) for x in owners.values()])
+    return Phrases(vocabulary, table, np.array([len(p) for p in owners], np.int64), [sorted(x - {None}) for x in owners.values()])
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
-    block, size = [], 0
-    for row in benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
+    """The benchmark a few megabytes at a time; one empty block if it has no text."""
+    block, size, first = [], 0, True
+    for row in benchmark.filter("text IS NOT NULL").select(
             F.col("item_id").cast("string"), "text").toLocalIterator():
         block.append(tuple(row))
         size += len(row[1].encode())
         if size >= BLOCK_BYTES:
             yield block
-            block, size = [], 0
-    if block:
+            block, size, first = [], 0, False
+    if block or first:
         yield block
 
 
@@ -125,14 +126,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     Adds n_words, spans (merged hits: start and end byte in the text, and the number of words)
     and item_ids (the benchmark items found, sorted as strings) to the columns of ``docs``;
     columns of ``docs`` with these names are replaced.  A null or empty text, and a benchmark
-    item without words, hold and match nothing.  Rows are kept as they are, repeated ones too.
+    item without words, hold and match nothing.  An item without an id is searched, but not listed.  Rows are kept as they are, repeated ones too.
     """
     new = ("n_words", "spans", "item_ids")
     result = docs.drop(*new)
     kept = result.columns
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in result.schema]
                        + ["n_words long", "spans array<struct<start:int,end:int,words:int>>", "item_ids array<string>"])
-    for number, block in enumerate(list(_blocks(benchmark)) or [[]]):
+    for number, block in enumerate(_blocks(benchmark)):
         phrases = docs.sparkSession.sparkContext.broadcast(benchmark_phrases(block, window))
 
         def search(batches: Iterator[pa.RecordBatch], phrases=phrases, first=number == 0) -> Iterator[pa.RecordBatch]:

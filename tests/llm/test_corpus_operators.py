@@ -181,6 +181,32 @@ def test_persons_keep_one_surrogate_in_all_forms(spark):
     assert weber[0] == weber[2] != "Weber" and weber[1] != "Jones" and weber[3] == last
 
 
+@pytest.mark.parametrize(("text", "want"), [
+    # Invented persons and numbers.
+    ("Mr John Paul Smith met Smith.", r"Mr (\w+) (\w+) (\w+) met \3\."),
+    ("Mrs Smith-Jones and Ms Jones", r"Mrs (\w+)-(\w+) and Ms \2"),
+    ("Mr O'Brien's dog, O’Brien", r"Mr (\w+)'s dog, \1"),
+    ("Mr James T. Kirk, or J. T. Kirk", r"Mr (\w+) [A-SU-Z]\. (\w+), or [A-IK-Z]\. [A-SU-Z]\. \2"),
+    ("Dear Mr\nJohn\nSmith,\nThe dog and the cat", r"Dear Mr\n(\w+)\n(\w+),\nThe dog and the cat"),
+    ("I saw Mr Smith\nThe dog and the cat", r"I saw Mr (\w+)\nThe dog and the cat"),
+    ("Herr Karl von der Heide", r"Herr (\w+) von der (\w+)"),
+    ("Mr Γιώργος Παππάς", r"Mr ([\u0370-\u03ff]+) ([\u0370-\u03ff]+)"),
+    ("call 555-123-4567 or 123-45-6789", r"call \d{3}-\d{3}-\d{4} or \d{3}-\d\d-\d{4}"),
+])
+def test_whole_names_and_numbers_are_replaced(spark, text, want):
+    got = surrogates.replace_entities(spark.createDataFrame([(text,)], "text string"), "k").first()
+    assert re.fullmatch(want, got.text), got.text
+    for secret in ("John", "Paul", "Smith", "Jones", "Brien", "James", "Kirk", "Heide", "Παππάς", "123-4567", "45-6789"):
+        assert secret not in text or secret not in got.text
+
+
+def test_gender_stays_with_the_person(spark):
+    docs = spark.createDataFrame([(1, "Mr Andrea Rossi"), (2, "Frau Andrea Weber")], "doc_id long, text string")  # invented
+    got = {r.doc_id: r.text.split()[1] for r in surrogates.replace_entities(docs, "k").collect()}
+    first = {gender: tuple(surrogates._NAMES["latin", gender].split()) for gender in ("male", "female")}
+    assert got[1].startswith(first["male"]) and got[2].startswith(first["female"])
+
+
 def test_surrogates_suffice_for_any_number_of_names(spark):
     names = spark.range(70_000).selectExpr("'surname' AS kind", "translate(cast(id AS string), '0123456789', 'qwrtpsdfgh') AS identity", "false AS female")
     found = surrogates.distinct_surrogates(names, "k")
