@@ -32,6 +32,8 @@ from paddock.llm.tallies import pack_numbers, tally, unpack_numbers
 from paddock.llm.words import Words, find_words, mixed, slices, whole, windows
 from paddock.sources.tables import read_table
 
+#: Text bytes handled at once in a task, which takes many times as much memory; a longer text is handled alone.
+TEXT_BYTES = 1 << 20
 #: Counters for words and for shingles; the order needs no exact counts.
 WORD_COUNTERS = 1 << 20
 SHINGLE_COUNTERS = 1 << 21
@@ -99,7 +101,7 @@ def shingle_order(docs: DataFrame, length: int) -> ShingleOrder:
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         total = np.zeros(WORD_COUNTERS + SHINGLE_COUNTERS, np.int64)
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 2 * TEXT_BYTES):
             words = find_words(part.column("text"), "folded")
             total[:WORD_COUNTERS] += np.bincount(_counter(words.hashes, WORD_COUNTERS), minlength=WORD_COUNTERS)
             total[WORD_COUNTERS:] += np.bincount(_counter(_shingles(words, length)[0], SHINGLE_COUNTERS), minlength=SHINGLE_COUNTERS)
@@ -222,7 +224,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 tokens, owner = shingles.value.tokens(part.column("text"))
                 first = np.searchsorted(owner, np.arange(part.num_rows + 1))
                 size = np.diff(first)
@@ -250,7 +252,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch.filter(pa.array(marks.value[_mark(batch.column("doc_id"))])), "text"):
+                for part in slices(batch.filter(pa.array(marks.value[_mark(batch.column("doc_id"))])), "text", TEXT_BYTES):
                     tokens, owner = shingles.value.tokens(part.column("text"))
                     if not len(tokens):
                         continue

@@ -20,6 +20,8 @@ from paddock.llm.tallies import pack_numbers, unpack_numbers
 from paddock.llm.words import Words, byte_values, find_words, mixed, slices
 from paddock.sources.tables import read_table
 
+#: Text bytes handled at once in a task, which takes many times as much memory; a longer text is handled alone.
+TEXT_BYTES = 1 << 20
 #: The most labelled documents that the models are fitted on.
 SAMPLE_ROWS = 10_000
 #: The most words and stems used for each language.
@@ -215,7 +217,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column],
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 found, text_of = _words(part.column("text"))
                 first = np.searchsorted(text_of, np.arange(part.num_rows + 1)).astype(np.int32)
                 slots = pa.ListArray.from_arrays(pa.array(first), pa.array(found.astype(np.int32)))
@@ -279,7 +281,7 @@ def predict_chain(docs: DataFrame, chain: Chain) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 p = model.value.predict(part.column("text"))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *(pa.array(p[:, k]) for k in range(len(new)))], [*kept, *new])
 
