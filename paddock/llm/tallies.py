@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paddock.llm.stage import small_batches
+
 _PIECE = 1 << 15
 
 
@@ -45,7 +47,9 @@ def tally(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size:
 
     out = np.zeros(size, np.int64)
     schema = "piece int, counts binary"
-    for row in rows.mapInArrow(task, schema).groupBy("piece").applyInArrow(add, schema).collect():
+    with small_batches(rows.sparkSession):
+        pieces = rows.mapInArrow(task, schema).groupBy("piece").applyInArrow(add, schema).collect()
+    for row in pieces:
         part = unpack_numbers(row["counts"])
         out[row["piece"] * _PIECE : row["piece"] * _PIECE + len(part)] = part
     return out
