@@ -1,9 +1,8 @@
-"""Row-level change jobs: versioned driver merges, updates, deletes and dimension history.
+"""Row-level change jobs: merged driver snapshots with their versions, updates, deletes and dimension history.
 
-The merge target is a :class:`~paddock.operators.versions.VersionedTable`:
-version 0 is the empty new table and each driver snapshot, merged in date
-order, takes the next version (a rejected snapshot takes a version with no
-change), so any version can be read back and the history listed.
+The snapshots themselves are the versions of the merged drivers table: version 0 is the empty
+table and each snapshot, in date order, makes the next one.  Any version is an aggregate over the
+snapshots up to it, so nothing is copied or rewritten to keep old versions readable.
 """
 
 from __future__ import annotations
@@ -12,90 +11,86 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.lake import Lake, new_lake
-from paddock.operators.changes import delete_where, duplicate_keys, keyed_merge, merge_counts, update_where
-from paddock.operators.versions import VersionedTable
+from paddock.operators.changes import delete_where, update_where
 from paddock.sources.tables import current_table, read_table
 
-AUDIT_DATES_SCHEMA = ("driverid BIGINT, dob STRING, forename STRING, lastname STRING, "
-                      "created_dt DATE, updated_dt DATE")
-PARTIAL_INSERT_SCHEMA = ("driver_id BIGINT, dob DATE, firstname STRING, lastname STRING, "
-                         "created_dt DATE, updated_dt DATE")
 
+def snapshot_versions(drivers: DataFrame) -> DataFrame:
+    """One row per snapshot: file_date, version (from 1), rows (exact duplicates once) and rejected.
 
-def _batch_date(d: str):
-    return F.lit(d).cast("date")
-
-
-def audit_dates_rules(d: str) -> tuple[dict, dict]:
-    """Match: new dob (as text), names and update date; insert: all of them plus the creation date."""
-    on_match = {"dob": F.col("_b_dob").cast("string"), "forename": F.col("_b_name.forename"),
-                "lastname": F.col("_b_name.surname"), "updated_dt": _batch_date(d)}
-    on_insert = {"driverid": F.col("_b_driverId"), "dob": F.col("_b_dob").cast("string"),
-                 "forename": F.col("_b_name.forename"), "lastname": F.col("_b_name.surname"),
-                 "created_dt": _batch_date(d)}
-    return on_match, on_insert
-
-
-def partial_insert_rules(d: str) -> tuple[dict, dict]:
-    """Match: dob, names and update date; insert: id, names and creation date only (dob stays NULL)."""
-    on_match = {"dob": F.col("_b_dob"), "firstname": F.col("_b_name.forename"),
-                "lastname": F.col("_b_name.surname"), "updated_dt": _batch_date(d)}
-    on_insert = {"driver_id": F.col("_b_driverId"), "firstname": F.col("_b_name.forename"),
-                 "lastname": F.col("_b_name.surname"), "created_dt": _batch_date(d)}
-    return on_match, on_insert
-
-
-def merge_snapshots(spark: SparkSession, drivers: DataFrame, table: VersionedTable, schema: str,
-                    key: str, rules) -> VersionedTable:
-    """Merge each driver snapshot in date order into a new versioned target.
-
-    Within a snapshot exact duplicates count once; a driver id with two
-    different rows rejects the snapshot, which still takes a version.
+    A snapshot with two different rows for one driver id is rejected as a whole, but takes a version.
     """
-    table.commit(spark.createDataFrame([], schema), "CREATE")
-    dates = sorted(r[0] for r in drivers.select("file_date").distinct().collect())
-    for d in dates:
-        batch = drivers.filter(F.col("file_date") == d).distinct()
-        if not duplicate_keys(batch, ["driverId"]).isEmpty():
-            table.commit_unchanged("MERGE", d)
-            continue
-        target = table.read()
-        counts = merge_counts(target, batch, key, "driverId").first()
-        on_match, on_insert = rules(d)
-        merged = keyed_merge(target, batch, key, "driverId", on_match, on_insert)
-        table.commit(merged, "MERGE", d, inserted=counts["rows_inserted"], updated=counts["rows_updated"])
-    return table
-
-
-def audit_dates_target(spark: SparkSession, data_dir: str, lake: Lake) -> VersionedTable:
-    table = VersionedTable(spark, lake.path("versions", "drivers_merge"), AUDIT_DATES_SCHEMA)
-    return merge_snapshots(spark, read_table(spark, data_dir, "drivers"), table, AUDIT_DATES_SCHEMA,
-                           "driverid", audit_dates_rules)
+    per_driver = drivers.distinct().groupBy("file_date", "driverId").agg(F.count("*").alias("n"))
+    twice = F.col("driverId").isNotNull() & (F.col("n") > 1)
+    dates = per_driver.filter("file_date IS NOT NULL").groupBy("file_date").agg(
+        F.sum("n").alias("rows"), F.bool_or(twice).alias("rejected"))
+    # The window sorts one row per snapshot, not the drivers.
+    return dates.withColumn("version", F.row_number().over(Window.orderBy("file_date")).cast("long"))
 
 
-def merge_with_audit_dates_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    return audit_dates_target(spark, data_dir, lake or new_lake(spark, "drivers_merge")).read()
+def merged_drivers(drivers: DataFrame, versions: DataFrame) -> DataFrame:
+    """The table after the accepted snapshots of ``versions``: one row per driver ever listed.
 
-
-def merge_partial_insert_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    lake = lake or new_lake(spark, "drivers_partial")
-    table = VersionedTable(spark, lake.path("versions", "drivers_partial"), PARTIAL_INSERT_SCHEMA)
-    merge_snapshots(spark, read_table(spark, data_dir, "drivers"), table, PARTIAL_INSERT_SCHEMA,
-                    "driver_id", partial_insert_rules)
-    return table.read()
-
-
-def table_as_of_version_job(spark: SparkSession, data_dir: str, version: int = 2,
-                            lake: Lake | None = None) -> DataFrame:
-    """The merged drivers target as it stood after ``version``."""
-    return audit_dates_target(spark, data_dir, lake or new_lake(spark, "drivers_versions")).read(version)
-
-
-def table_history_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Versions of the merged drivers target, newest first."""
-    table = audit_dates_target(spark, data_dir, lake or new_lake(spark, "drivers_history"))
-    return table.history().select("version", "operation", "batch_date", "rows_inserted", "rows_updated",
-                                  "rows_deleted")
+    Returns driver_id, the newest dob, forename and surname, created_dt (first snapshot), and
+    updated_dt (newest snapshot, null if the first is the only one).  A null id matches no other,
+    so each of its rows stays a driver of its own.
+    """
+    rows = drivers.distinct().join(versions.filter("NOT rejected").select("file_date"), "file_date")
+    unknown = F.when(F.col("driverId").isNull(), F.struct(*drivers.columns))
+    merged = rows.groupBy("driverId", unknown.alias("_unknown")).agg(
+        F.max_by(F.struct("dob", "name"), "file_date").alias("newest"),
+        F.min("file_date").alias("first"), F.max("file_date").alias("last"))
+    return merged.select(
+        F.col("driverId").alias("driver_id"), "newest.dob", "newest.name.forename", "newest.name.surname",
+        F.col("first").cast("date").alias("created_dt"),
+        F.when(F.col("last") > F.col("first"), F.col("last").cast("date")).alias("updated_dt"))
+
+
+def _with_audit_dates(merged: DataFrame) -> DataFrame:
+    return merged.select(F.col("driver_id").alias("driverid"), F.col("dob").cast("string").alias("dob"), "forename",
+                         F.col("surname").alias("lastname"), "created_dt", "updated_dt")
+
+
+def merge_with_audit_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All driver snapshots merged, with the dates each driver was first and last listed."""
+    drivers = read_table(spark, data_dir, "drivers")
+    return _with_audit_dates(merged_drivers(drivers, snapshot_versions(drivers)))
+
+
+def merge_partial_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All driver snapshots merged where an insert leaves the birth date out and the next match sets it."""
+    drivers = read_table(spark, data_dir, "drivers")
+    merged = merged_drivers(drivers, snapshot_versions(drivers))
+    return merged.select("driver_id", F.when(F.col("updated_dt").isNotNull(), F.col("dob")).alias("dob"),
+                         F.col("forename").alias("firstname"), F.col("surname").alias("lastname"),
+                         "created_dt", "updated_dt")
+
+
+def table_as_of_version_job(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
+    """The merged drivers table as it stood after ``version``; one that does not exist is an error."""
+    drivers = read_table(spark, data_dir, "drivers")
+    versions = snapshot_versions(drivers)
+    latest = versions.agg(F.max("version")).first()[0] or 0
+    if not 0 <= version <= latest:
+        raise ValueError(f"version {version} is outside 0..{latest}")
+    return _with_audit_dates(merged_drivers(drivers, versions.filter(F.col("version") <= version)))
+
+
+def table_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of the merged drivers table, newest first, with the rows each inserted and updated."""
+    drivers = read_table(spark, data_dir, "drivers")
+    versions = snapshot_versions(drivers)
+    new = merged_drivers(drivers, versions).groupBy("created_dt").agg(F.count("*").alias("new"))
+    merges = versions.join(new, versions["file_date"].cast("date") == new["created_dt"], "left")
+    inserted = F.when(F.col("rejected"), 0).otherwise(F.coalesce("new", F.lit(0))).cast("long")
+    merges = merges.select("version", F.lit("MERGE").alias("operation"), F.col("file_date").alias("batch_date"),
+                           inserted.alias("rows_inserted"),
+                           F.when(F.col("rejected"), 0).otherwise(F.col("rows") - inserted).cast("long").alias("rows_updated"),
+                           F.lit(0).cast("long").alias("rows_deleted"))
+    created = spark.range(1).select(F.col("id").alias("version"), F.lit("CREATE").alias("operation"),
+                                    F.lit(None).cast("string").alias("batch_date"),
+                                    *(F.lit(0).cast("long").alias(c) for c in merges.columns[3:]))
+    return merges.unionByName(created).orderBy(F.desc("version"))
 
 
 CHANGE_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "points", "position", "file_date"]
@@ -108,30 +103,28 @@ def _current_results(spark: SparkSession, data_dir: str) -> DataFrame:
                        "points", "position", "file_date")
 
 
+def _saved_change(changed: DataFrame, path: str, operation: str) -> DataFrame:
+    """Save the changed table as version 1, beside the drops that are its version 0, and read it back."""
+    saved = changed.withColumns({"version": F.lit(1), "operation": F.lit(operation)})
+    saved.write.partitionBy("version", "operation").parquet(path)
+    return changed.sparkSession.read.schema(saved.schema).parquet(path).filter("version = 1").select(*CHANGE_COLUMNS)
+
+
 def update_where_job(spark: SparkSession, data_dir: str, constructor_id: int = 1, points: float = 0.0,
                      lake: Lake | None = None) -> DataFrame:
     """Set the points of every result of one team, as a new version of the results table."""
     lake = lake or new_lake(spark, "update_results")
-    table = VersionedTable(spark, lake.path("versions", "results"))
-    table.commit(_current_results(spark, data_dir), "CREATE")
-    current = table.read()
-    hit = F.col("constructor_id") == constructor_id
-    matched = current.agg(F.count_if(F.coalesce(hit, F.lit(False)))).first()[0]
-    table.commit(update_where(current, hit, {"points": F.lit(points)}), "UPDATE", updated=matched)
-    return table.read().select(*CHANGE_COLUMNS)
+    changed = update_where(_current_results(spark, data_dir), F.col("constructor_id") == constructor_id,
+                           {"points": F.lit(points)})
+    return _saved_change(changed, lake.path("results"), "UPDATE")
 
 
 def delete_where_job(spark: SparkSession, data_dir: str, constructor_id: int = 1,
                      lake: Lake | None = None) -> DataFrame:
     """Delete every result of one team, as a new version; rows with an unknown team stay."""
     lake = lake or new_lake(spark, "delete_results")
-    table = VersionedTable(spark, lake.path("versions", "results"))
-    table.commit(_current_results(spark, data_dir), "CREATE")
-    current = table.read()
-    hit = F.col("constructor_id") == constructor_id
-    matched = current.agg(F.count_if(F.coalesce(hit, F.lit(False)))).first()[0]
-    table.commit(delete_where(current, hit), "DELETE", deleted=matched)
-    return table.read().select(*CHANGE_COLUMNS)
+    changed = delete_where(_current_results(spark, data_dir), F.col("constructor_id") == constructor_id)
+    return _saved_change(changed, lake.path("results"), "DELETE")
 
 
 def constructor_history(constructors: DataFrame) -> DataFrame:

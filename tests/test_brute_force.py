@@ -170,14 +170,13 @@ def brute_merge(folder):
 
 def test_versioned_driver_merge(spark, small_dir):
     states = brute_merge(small_dir)
-    lake = new_lake(spark, "merge_test")
-    table = changes.audit_dates_target(spark, small_dir, lake)
     for version in (0, 2, len(states) - 1):
         got = {r[0]: (r[1], r[2], r[3], str(r[4]) if r[4] else None, str(r[5]) if r[5] else None)
-               for r in table.read(version).collect()}
+               for r in changes.table_as_of_version_job(spark, small_dir, version).collect()}
         assert got == states[version]
-    history = table.history().collect()
+    history = changes.table_history_job(spark, small_dir).collect()
     assert [r["version"] for r in history] == list(range(len(states) - 1, -1, -1))
+    assert [r["rows_inserted"] for r in history[::-1]] == [0, *(len(b) - len(a) for a, b in zip(states, states[1:]))]
 
 
 def test_replay_resumes_to_the_same_tables(spark, small_dir):

@@ -1,13 +1,15 @@
 """Row changes: one-pass runs equal one-at-a-time merges; updates, deletes, versions."""
 
+import datetime as dt
+
 import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
-from paddock.lake import new_lake
 from paddock.operators.changes import conflicting_keys, delete_where, keyed_merge, update_where, upsert
 from paddock.operators.chunks import accepted_drops, latest_drop_rows, upsert_run
-from paddock.operators.versions import VersionedTable, VersionNotFound
+from paddock.plans.changes import (merge_partial_insert_job, merge_with_audit_dates_job, table_as_of_version_job,
+                                   table_history_job)
 
 SCHEMA = "race_id BIGINT, driver_id BIGINT, lap INT, ms INT, file_date STRING"
 KEYS = ["race_id", "driver_id", "lap"]
@@ -104,13 +106,29 @@ def test_merge_with_audit_dates_two_days(spark):
     assert str(by_id[12][2]) == "2021-03-29" and by_id[12][3] is None
 
 
-def test_versions_are_kept_and_bounded(spark):
-    lake = new_lake(spark, "versions_test")
-    table = VersionedTable(spark, lake.path("t"), "id BIGINT")
-    table.commit(spark.createDataFrame([], "id BIGINT"), "CREATE")
-    table.commit(spark.createDataFrame([(1,), (2,)], "id BIGINT"), "MERGE", "2021-01-01", inserted=2)
-    table.commit_unchanged("MERGE", "2021-01-02")
-    assert [r[0] for r in table.history().collect()] == [2, 1, 0]
-    assert table.read(0).count() == 0 and table.read(1).count() == 2 and table.read(2).count() == 2
-    with pytest.raises(VersionNotFound):
-        table.read(3)
+def test_versions_of_merged_snapshots(spark, tmp_path):
+    # Invented drivers: the third snapshot gives driver 1 two names and is rejected; one row has no id.
+    schema = "driverId BIGINT, dob DATE, name STRUCT<forename: STRING, surname: STRING>, file_date STRING"
+    born = dt.date(1990, 1, 2)
+    spark.createDataFrame([
+        (1, born, ("Ann", "Ode"), "2021-01-01"), (1, born, ("Ann", "Ode"), "2021-01-01"), (2, born, ("Bo", "Ray"), "2021-01-01"),
+        (1, born, ("Anna", "Ode"), "2021-01-02"), (None, born, ("No", "Id"), "2021-01-02"),
+        (1, born, ("Ann", "Lee"), "2021-01-03"), (1, born, ("Ann", "Fox"), "2021-01-03"), (3, born, ("Cy", "Poe"), "2021-01-03"),
+        (3, None, ("Cy", "Poe"), "2021-01-04"), (None, born, ("No", "Id"), "2021-01-04"),
+    ], schema).write.parquet(str(tmp_path / "drivers.parquet"))
+    folder = str(tmp_path)
+    first, second, fourth = (dt.date(2021, 1, day) for day in (1, 2, 4))
+    bo, anna = (2, "1990-01-02", "Bo", "Ray", first, None), (1, "1990-01-02", "Anna", "Ode", first, second)
+    unknown = (None, "1990-01-02", "No", "Id", second, None)
+    after = {0: [], 1: [(1, "1990-01-02", "Ann", "Ode", first, None), bo], 2: [anna, bo, unknown], 3: [anna, bo, unknown],
+             4: [anna, bo, (3, None, "Cy", "Poe", fourth, None), unknown, (*unknown[:4], fourth, None)]}
+    for version, expected in after.items():
+        assert rows(table_as_of_version_job(spark, folder, version)) == sorted(expected, key=repr)
+    assert rows(merge_with_audit_dates_job(spark, folder)) == sorted(after[4], key=repr)
+    with pytest.raises(ValueError):
+        table_as_of_version_job(spark, folder, 5)
+    assert [tuple(r) for r in table_history_job(spark, folder).collect()] == [
+        (4, "MERGE", "2021-01-04", 2, 0, 0), (3, "MERGE", "2021-01-03", 0, 0, 0), (2, "MERGE", "2021-01-02", 1, 1, 0),
+        (1, "MERGE", "2021-01-01", 2, 0, 0), (0, "CREATE", None, 0, 0, 0)]
+    born_on = {(r.driver_id, r.firstname): r.dob for r in merge_partial_insert_job(spark, folder).collect()}
+    assert born_on == {(1, "Anna"): born, (2, "Bo"): None, (3, "Cy"): None, (None, "No"): None}
