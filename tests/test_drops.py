@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from paddock.lake import new_lake
-from paddock.plans import loads
+from paddock.lake import new_lake, run_time
+from paddock.plans import loads, withdrawals
 from paddock.plans.raw_feeds import load_raw_drops
+from paddock.sources.feeds import FEEDS
 from paddock.sources.tables import read_table
 
 
@@ -33,3 +34,30 @@ def test_raw_csv_keeps_empty_text_and_line_breaks(spark, tmp_path):
         "name", "location", "country", "latitude", "altitude", "file_date").collect()
     assert list(map(tuple, rows)) == [(None, "", "\\N", 1.5, None, "2021-03-28"),
                                       ('two\nlines, "quoted"', " x ", "y", None, 3.0, "2021-03-28")]
+
+
+def test_withdrawn_drops_leave_the_tables_as_if_never_sent(spark, small_dir):
+    def held(lake):
+        return sorted(map(tuple, loads.replay_report(spark, lake).collect()), key=repr)
+
+    lake, clean = new_lake(spark, "withdrawn"), new_lake(spark, "never_sent")
+    drops = withdrawals.suspect_drops(spark, small_dir)
+    report = withdrawals.withdraw_drops_job(spark, small_dir, drops, lake).collect()
+
+    def others(name):
+        return read_table(spark, small_dir, name).filter(~F.col("file_date").isin(drops))
+
+    present = loads.drop_dates(spark, others, list(FEEDS))
+    loads.apply_run(spark, others, clean, sorted({d for dates in present.values() for d in dates}), present, run_time())
+    assert held(lake) == held(clean)
+    kept = ["result_id", "driver_id", "constructor_id", "points", "position", "time", "file_date", "race_id"]
+    results = [spark.table(where.table("processed", "results")).select(*kept) for where in (lake, clean)]
+    assert results[0].exceptAll(results[1]).isEmpty() and results[1].exceptAll(results[0]).isEmpty()
+
+    after = {(feed, race): (rows, drop) for feed, race, rows, drop in held(clean)}
+    sent = {(name, row[0]) for name, feed in FEEDS.items() for row in read_table(spark, small_dir, name).filter(
+        F.col("file_date").isin(drops)).select(feed.race_column if feed.is_fact else F.lit(None)).distinct().collect()}
+    assert {(r.feed, r.race_id) for r in report} == sent and len(report) == len(sent)
+    assert all((r.rows_after, r.file_date) == after.get((r.feed, r.race_id), (0, None)) for r in report)
+    again = withdrawals.withdraw_drops(spark, small_dir, lake, drops).collect()
+    assert all(r.rows_before == r.rows_after for r in again) and held(lake) == held(clean)

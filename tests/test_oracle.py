@@ -8,7 +8,7 @@ import pytest
 
 import datetime as dt
 
-from paddock.plans import analytics, audit, catalog, changes, explore, loads, quality, reports
+from paddock.plans import analytics, audit, catalog, changes, explore, loads, quality, reports, restatements
 from paddock.streaming import drops
 
 SQL_DIR = Path(reports.__file__).resolve().parent
@@ -64,6 +64,7 @@ JOBS = {
     "stream_drop_ingest": drops.stream_drop_ingest_job,
     "stream_lap_leaderboard": drops.stream_lap_leaderboard_job,
     "drop_diff": quality.drop_diff_job,
+    "report_restatements": restatements.report_restatements_job,
 }
 
 
