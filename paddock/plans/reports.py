@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import era_neutral_points, truncate_to_int
 from paddock.lake import Lake, new_lake, run_time
-from paddock.sinks import attach_table, ensure_database, quote, save_table, write_files
-from paddock.sources.tables import current_curated
+from paddock.sinks import attach_table, ensure_database, quote, write_files
+from paddock.sources.feeds import FEEDS
+from paddock.sources.tables import current_curated, table_path
 
 RACE_RESULT_COLUMNS = [
     "race_year", "race_name", "date", "circuit_location", "driver_name", "driver_number",
@@ -194,13 +195,30 @@ def race_results_job(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return spark.table(table).orderBy(F.desc("points"))
 
 
-def calculated_race_results_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store the top-ten scoring as a permanent view over catalog tables."""
-    lake = lake or new_lake(spark, "calculated")
-    database = ensure_database(spark, lake, "presentation")
-    inputs = Curated.read(spark, data_dir)
-    for name in ("results", "drivers", "constructors", "races"):
-        save_table(getattr(inputs, name), f"{database}.{name}", path=lake.path("processed", name))
+#: Columns that the scoring view takes from each feed, under curated names.
+SCORING_COLUMNS = {
+    "results": "raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, position, points",
+    "drivers": "driverId AS driver_id, name.forename AS first_name, name.surname AS last_name",
+    "constructors": "constructorId AS constructor_id, name",
+    "races": "race_id, year AS race_year",
+}
+
+
+def register_current_feeds(spark: SparkSession, data_dir: str, database: str) -> None:
+    """Register the feed files where they lie, and a view of each feed's current rows; nothing is copied."""
+    for name, columns in SCORING_COLUMNS.items():
+        files = f"{quote(database)}.{name}_files"
+        attach_table(spark, f"{database}.{name}_files", table_path(data_dir, name))
+        if FEEDS[name].is_fact:
+            rows = (f"SELECT DISTINCT x.* FROM {files} x JOIN (SELECT raceId AS race, max(file_date) AS sent FROM {files} "
+                    "GROUP BY raceId) ON x.raceId <=> race AND x.file_date = sent")
+        else:
+            rows = f"SELECT DISTINCT * FROM {files} WHERE file_date = (SELECT max(file_date) FROM {files})"
+        spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{name} AS SELECT {columns} FROM ({rows})")
+
+
+def create_scoring_view(spark: SparkSession, database: str) -> DataFrame:
+    """The top-ten scoring as a permanent view over the database's results, drivers, constructors and races."""
     view = f"{database}.calculated_race_results"
     spark.sql(f"""
         CREATE OR REPLACE VIEW {quote(view)} AS
@@ -216,6 +234,13 @@ def calculated_race_results_job(spark: SparkSession, data_dir: str, lake: Lake |
     return spark.table(view)
 
 
+def calculated_race_results_job(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The top-ten scoring, stored as a permanent view over the feed files."""
+    database = ensure_database(spark, lake or new_lake(spark, "calculated"), "presentation")
+    register_current_feeds(spark, data_dir, database)
+    return create_scoring_view(spark, database)
+
+
 def driver_standings_job(spark: SparkSession, data_dir: str, year: int | None = 2020) -> DataFrame:
     return driver_standings(build_race_results(spark, data_dir), year)
 
@@ -224,7 +249,7 @@ def constructor_standings_job(spark: SparkSession, data_dir: str, year: int | No
     return constructor_standings(build_race_results(spark, data_dir), year)
 
 
-def _stored_dominance(spark: SparkSession, df: DataFrame, lake: Lake, name: str, by: str) -> DataFrame:
+def store_dominance(spark: SparkSession, df: DataFrame, lake: Lake, name: str, by: str) -> DataFrame:
     """Replace a typed managed table and fill it by position."""
     database = ensure_database(spark, lake, "presentation")
     table = f"{database}.{name}"
@@ -238,14 +263,14 @@ def _stored_dominance(spark: SparkSession, df: DataFrame, lake: Lake, name: str,
 def dominant_drivers_job(spark: SparkSession, data_dir: str, min_races: int = 50,
                          lake: Lake | None = None) -> DataFrame:
     ranked = dominance(build_calculated(spark, data_dir), "driver_name", min_races, stored=True)
-    return _stored_dominance(spark, ranked, lake or new_lake(spark, "dominant_drivers"),
+    return store_dominance(spark, ranked, lake or new_lake(spark, "dominant_drivers"),
                              "dominant_drivers", "driver_name")
 
 
 def dominant_teams_job(spark: SparkSession, data_dir: str, min_races: int = 100,
                        lake: Lake | None = None) -> DataFrame:
     ranked = dominance(build_calculated(spark, data_dir), "team_name", min_races, stored=True)
-    return _stored_dominance(spark, ranked, lake or new_lake(spark, "dominant_teams"),
+    return store_dominance(spark, ranked, lake or new_lake(spark, "dominant_teams"),
                              "dominant_teams", "team_name")
 
 

@@ -66,3 +66,17 @@ def test_csv_copy_keeps_line_breaks(spark, small_dir):
         "driver_name", F.lit('Ann\nof "two, lines"\r\nand three'))
     copy = catalog.export_csv(spark, rr, f"{lake.db('p')}.c", lake.path("c"))
     assert [r["driver_name"] for r in copy.collect()] == ['Ann\nof "two, lines"\r\nand three'] * 3
+
+
+def test_presentation_refresh_stores_each_report_in_its_form(spark, small_dir):
+    lake = new_lake(spark, "refresh_test")
+    got = {r["table_name"]: r["row_count"] for r in catalog.presentation_refresh(spark, small_dir, lake, AT).collect()}
+    calculated = reports.build_calculated(spark, small_dir)
+    assert got == {"race_results": reports.build_race_results(spark, small_dir).count(), "calculated_race_results": calculated.count(),
+                   "driver_standings": reports.driver_standings_job(spark, small_dir).count(),
+                   "constructor_standings": reports.constructor_standings_job(spark, small_dir).count(),
+                   "dominant_drivers": reports.dominance(calculated, "driver_name", 50).count(),
+                   "dominant_teams": reports.dominance(calculated, "team_name", 100).count()}
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(lake.db("presentation"))}
+    assert kinds["calculated_race_results"] == "VIEW" and kinds["dominant_drivers"] == kinds["dominant_teams"] == "MANAGED"
+    assert {r[0] for r in spark.table(lake.table("presentation", "race_results")).select("created_dt").distinct().collect()} == {AT.replace(tzinfo=None)}

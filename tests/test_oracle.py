@@ -16,10 +16,10 @@ TABLES = ["circuits", "races", "constructors", "drivers", "results", "pit_stops"
           "audit_log"]
 
 JOBS = {
-    "race_results": lambda s, d: reports.build_race_results(s, d).drop("created_dt"),
+    "race_results": lambda s, d: reports.race_results_job(s, d).drop("created_dt"),
     "driver_standings": reports.driver_standings_job,
     "constructor_standings": reports.constructor_standings_job,
-    "calculated_race_results": reports.build_calculated,
+    "calculated_race_results": reports.calculated_race_results_job,
     "dominant_drivers_period": reports.dominant_drivers_period_job,
     "driver_season_totals": reports.driver_season_totals_job,
     "lap_time_stats": analytics.lap_time_stats_job,
