@@ -25,7 +25,7 @@ _FILE_BYTES = 16 << 20
 _SEPARATOR = b"\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _HEADERS = ("record_id string, record_type string, refers_to string, payload_digest string, "
-            "payload_bytes long, header binary, block_header binary")
+            "payload_bytes long, header binary, block_header binary, archive_file string, record_number long")
 
 
 def write_archive(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED_BYTES) -> None:
@@ -111,9 +111,9 @@ def _parsed(spark: SparkSession, path: str, payloads: bool) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
+            for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 out = []
-                for record in parse_archive(content.as_py()):
+                for number, record in enumerate(parse_archive(content.as_py())):
                     payload = record.block[len(record.block_header):]
                     digest = record.fields["warc-payload-digest"].removeprefix("sha256:")
                     kind, own = record.fields["warc-type"], _bare(record.fields["warc-record-id"])
@@ -121,33 +121,33 @@ def _parsed(spark: SparkSession, path: str, payloads: bool) -> DataFrame:
                         raise ValueError(f"the payload of record {own} does not match its digest")
                     if not payloads:
                         out.append((own, kind, _bare(record.fields.get("warc-refers-to")), digest,
-                                    len(payload) if kind == "response" else None, record.header, record.block_header))
+                                    len(payload) if kind == "response" else None, record.header, record.block_header, file, number))
                     elif kind == "response":
-                        out.append((own, digest, payload))
+                        out.append((file, number, digest, payload))
                     if len(out) == 1000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
                         out = []
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
 
-    schema = "record_id string, payload_digest string, payload binary" if payloads else _HEADERS
+    schema = "archive_file string, record_number long, payload_digest string, payload binary" if payloads else _HEADERS
     names = [column.split()[0] for column in schema.split(", ")]
     kinds = [{"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[column.split()[1]] for column in schema.split(", ")]
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(rows, schema)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(rows, schema)
 
 
 def import_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read WARC files into (headers, payloads), both written tables.
 
-    ``headers`` has a row per record with its exact header bytes; ``payloads`` holds each
-    payload_digest once, with the bytes.  A payload that does not match its digest fails the import.
+    ``headers`` has a row per record with its exact header bytes and its place in the archive; ``payloads``
+    holds each payload_digest once, with the bytes, even if a record is archived twice.  A payload that does not match its digest fails the import.
     """
     headers = staged(_parsed(spark, path, payloads=False), "record-headers")
     held = headers.filter("record_type = 'response'").groupBy("payload_digest").agg(
-        F.min("record_id").alias("kept_id"), F.count("*").alias("copies")).filter("copies > 1")
+        F.min(F.struct("archive_file", "record_number")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
     again = staged(held.drop("copies"), "repeated-records")
     payloads = (_parsed(spark, path, payloads=True).join(again, "payload_digest", "left")
-                .filter("kept_id IS NULL OR record_id = kept_id")
+                .filter("kept IS NULL OR (archive_file = kept.archive_file AND record_number = kept.record_number)")
                 .select("payload_digest", F.octet_length("payload").cast("long").alias("stored_bytes"), "payload"))
     return headers, staged(payloads, "payload-store")
 

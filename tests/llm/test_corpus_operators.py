@@ -105,6 +105,16 @@ def test_archive_round_trip(spark):
     assert parsed[0].block.endswith(b"a\r\n\r\nWARC/1.1")
 
 
+def test_a_page_given_twice_is_stored_once(spark):
+    pages = spark.createDataFrame([(1, "u", "x" * 200), (1, "u", "x" * 200), (2, "v", "x" * 200)], "page_id long, url string, html string")
+    path = stage_path(pages, "test-archive")
+    warc.write_archive(pages, path)
+    headers, payloads = warc.import_archive(spark, path)
+    rows = warc.original_records(headers, payloads).collect()
+    assert payloads.count() == 1 and sorted((r.record_id, r.record_type) for r in rows) == [("1", "response"), ("1", "response"), ("2", "revisit")]
+    assert {bytes(r.payload) for r in rows} == {b"x" * 200}
+
+
 def test_shards_are_contiguous_and_even(spark):
     items = spark.createDataFrame([(k // 2, k % 9) for k in range(500)] + [(None, 3)], "key long, size long")
     rows = sharding.cut_by_bytes(items, "key", "size", 7).collect()
