@@ -144,13 +144,14 @@ def _with_names(docs: DataFrame) -> DataFrame:
     """Add the first names of titled persons, those after a female title, and the pattern of all entities of the text.
 
     Words after the first that the text also has in lower case are no names: they begin a sentence.
+    Parts of mail and web addresses, which often hold the name, don't count as such.
     """
     persons = F.regexp_extract_all("text", F.lit(_PERSON), F.lit(0))
 
     def names(person: Column) -> Column:
         words = F.split(F.regexp_replace(person, f"^{_TITLES}", ""), r"[\s-]+")
         words = F.filter(words, lambda word: word.rlike(r"^\p{Lu}[^.]"))
-        return F.filter(words, lambda word, i: (i == 0) | ~F.rlike("text", F.concat(F.lit(r"(?<!\p{L})"), F.lower(word), F.lit(r"(?!\p{L})"))))
+        return F.filter(words, lambda word, i: (i == 0) | ~F.rlike("text", F.concat(F.lit(r"(?<![\p{L}\p{N}.@_/-])"), F.lower(word), F.lit(r"(?![\p{L}\p{N}@_/-]|\.\p{L})"))))
 
     named = docs.withColumn("_persons", F.transform(persons, lambda person: F.struct(
         names(person).alias("names"), person.rlike(rf"(?i)^(?:\p{{L}}+\.?\s+)*?(?:{'|'.join(FEMALE_TITLES)})\.?\s").alias("female"))))
