@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from paddock.lake import LISTING_TASKS, new_lake
 from paddock.operators.partitions import touched_partitions
 from paddock.plans import analytics, quality, reports
 
@@ -51,3 +52,16 @@ def test_a_batch_reads_only_its_own_partitions(spark, tmp_path):
     with_null = batch.unionByName(spark.createDataFrame([(None, "a")], batch.schema))
     assert {r[0] for r in touched_partitions(target, with_null, "race_id").select("race_id").distinct().collect()} == {3, None}
     assert touched_partitions(target, with_null, "race_id").count() == 200
+
+
+def test_thousands_of_folders_are_listed_by_few_tasks(spark):
+    before = spark.conf.get(LISTING_TASKS, None)
+    try:
+        spark.conf.unset(LISTING_TASKS)
+        new_lake(spark, "listing_test")
+        assert int(spark.conf.get(LISTING_TASKS)) <= max(32, 4 * spark.sparkContext.defaultParallelism)
+        spark.conf.set(LISTING_TASKS, "7")
+        new_lake(spark, "listing_test")
+        assert spark.conf.get(LISTING_TASKS) == "7"
+    finally:
+        spark.conf.set(LISTING_TASKS, before) if before else spark.conf.unset(LISTING_TASKS)
