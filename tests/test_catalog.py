@@ -80,3 +80,18 @@ def test_presentation_refresh_stores_each_report_in_its_form(spark, small_dir):
     kinds = {t.name: t.tableType for t in spark.catalog.listTables(lake.db("presentation"))}
     assert kinds["calculated_race_results"] == "VIEW" and kinds["dominant_drivers"] == kinds["dominant_teams"] == "MANAGED"
     assert {r[0] for r in spark.table(lake.table("presentation", "race_results")).select("created_dt").distinct().collect()} == {AT.replace(tzinfo=None)}
+
+
+def test_counts_rows_that_differ(spark):
+    # Made-up rows: a copy too many, a value in the other column, empty text instead of none, -0.0 for 0.0.
+    schema = "id INT, a STRING, b STRING, name STRUCT<first: STRING, last: STRING>, x DOUBLE"
+    left = [(1, "p", None, ("f", None), 0.0), (1, "p", None, ("f", None), 0.0), (2, None, "q", None, 1.0), (3, "", None, (None, "l"), None)]
+    right = [(1, "p", None, ("f", None), -0.0), (2, "q", None, None, 1.0), (3, None, None, ("l", None), None)]
+    left, right = (spark.createDataFrame(data, schema).repartition(3) for data in (left, right))
+    assert catalog.count_differences(left, right) == (4, 3, 5)
+
+
+def test_equal_tables_are_told_equal_without_comparing_rows(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id % 100 AS id", "CAST(id % 100 AS STRING) AS a")
+    monkeypatch.setattr(type(rows), "exceptAll", None)
+    assert catalog.count_differences(rows, rows.repartition(5)) == (1000, 1000, 0)
