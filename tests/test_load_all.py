@@ -20,3 +20,15 @@ def test_load_all_feeds(spark, small_dir):
     audit = spark.read.parquet(audit_path(lake))
     assert audit.count() == len(FEEDS)
     assert {r[0] for r in audit.select("status").distinct().collect()} == {"Success"}
+
+
+def test_each_table_is_counted_once(spark, tmp_path, monkeypatch):
+    # Made-up teams; the other feeds have no table and fail.
+    spark.createDataFrame([(1, "a", "A", "x", None, "2021-01-02")], FEEDS["constructors"].raw_schema + ", file_date STRING").write.parquet(
+        f"{tmp_path}/constructors.parquet")
+    frame, counted = type(spark.range(0)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: counted.append(1) or count(df))
+    report = {r["feed"]: (r["row_count"], r["status"]) for r in load_all_feeds(spark, str(tmp_path), new_lake(spark, "count_test")).collect()}
+    assert report["constructors"] == (1, "Success") and report["results"] == (0, "Failure")
+    assert len(counted) == 1
