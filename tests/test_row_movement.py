@@ -27,3 +27,10 @@ def test_lap_time_stats_move_laps_once(spark, laps):
         stats = analytics.lap_time_stats(current_facts(laps, "raceId"))
         assert moves(stats) == 1
         assert [r[:4] for r in rows(stats)] == [(1, 1, 6, 90_001), (1, 2, 6, 90_002)]
+
+
+def test_lap_gaps_move_laps_once(spark, laps):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        gaps = lap_charts.lap_gaps(current_facts(laps, "raceId", distinct=False))
+        assert moves(gaps) == 1
+        assert rows(gaps)[-1] == (1, 2, 6, 540_012, 6, 6)
