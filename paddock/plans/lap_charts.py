@@ -55,19 +55,21 @@ def lap_coverage(results: DataFrame, laps: DataFrame) -> DataFrame:
 def close_battles(laps: DataFrame, within_ms: int = 1000, least_laps: int = 5) -> DataFrame:
     """Pairs of drivers whose race times stayed within ``within_ms`` for ``least_laps`` laps or more.
 
-    Only drivers in the same or a neighbouring time slot of a lap are compared.
+    Each driver is compared with those who pass the line at most ``within_ms`` later on the same lap.
     """
-    slot = F.expr(f"race_time_ms div {within_ms}")
-    times = race_times(laps).withColumn("slot", slot)
-    a = times.select("race_id", "lap", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"),
-                     F.col("driver_id").alias("driver_a"), F.col("race_time_ms").alias("time_a"))
-    b = times.select("race_id", "lap", "slot", F.col("driver_id").alias("driver_b"), F.col("race_time_ms").alias("time_b"))
-    apart = F.col("time_a") - F.col("time_b")
-    close = a.join(b, ["race_id", "lap", "slot"]).filter((F.col("driver_a") < F.col("driver_b")) & (F.abs(apart) <= within_ms))
+    behind = Window.partitionBy("race_id", "lap").orderBy("race_time_ms").rangeBetween(0, within_ms)
+    time = F.col("race_time_ms")
+    rivals = F.filter("behind", lambda b: (b["race_time_ms"] > time) | (b["driver_id"] > F.col("driver_id")))
+    near = race_times(laps).withColumn("behind", F.collect_list(F.struct("driver_id", "race_time_ms")).over(behind)).select(
+        "race_id", "lap", "driver_id", time, F.explode(rivals).alias("rival"))
+    apart = F.when(F.col("driver_id") < F.col("rival.driver_id"), time - F.col("rival.race_time_ms")).otherwise(
+        F.col("rival.race_time_ms") - time)
+    close = near.select("race_id", F.least("driver_id", "rival.driver_id").alias("driver_a"),
+                        F.greatest("driver_id", "rival.driver_id").alias("driver_b"), "lap", apart.alias("apart"))
     pair = ["race_id", "driver_a", "driver_b"]
     # Lap numbers and row numbers rise together inside a run of consecutive laps.
     run = F.col("lap") - F.row_number().over(Window.partitionBy(*pair).orderBy("lap"))
-    return close.select(*pair, "lap", apart.alias("apart"), run.alias("run")).groupBy(*pair, "run").agg(
+    return close.withColumn("run", run).groupBy(*pair, "run").agg(
         F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.min(F.abs("apart")).alias("closest_ms"),
         F.count_if(F.col("apart") < 0).alias("a_ahead"), F.count_if(F.col("apart") > 0).alias("b_ahead")).filter(
         F.col("last_lap") - F.col("first_lap") + 1 >= least_laps).drop("run")

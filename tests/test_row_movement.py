@@ -34,3 +34,10 @@ def test_lap_gaps_move_laps_once(spark, laps):
         gaps = lap_charts.lap_gaps(current_facts(laps, "raceId", distinct=False))
         assert moves(gaps) == 1
         assert rows(gaps)[-1] == (1, 2, 6, 540_012, 6, 6)
+
+
+def test_close_battles_move_laps_once(spark, laps):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        battles = lap_charts.close_battles(current_facts(laps, "raceId", distinct=False))
+        assert moves(battles) == 1
+        assert rows(battles) == [(1, 1, 2, 1, 6, 1, 6, 0)]
