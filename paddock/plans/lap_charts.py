@@ -75,6 +75,16 @@ def close_battles(laps: DataFrame, within_ms: int = 1000, least_laps: int = 5) -
         F.col("last_lap") - F.col("first_lap") + 1 >= least_laps).drop("run")
 
 
+def beside_stops(places: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows of ``places`` on laps just before or after a stop of any driver in the race.
+
+    The laps with stops are joined as one row per race, so rows laid out by race stay where they are.
+    """
+    stop_laps = stops.groupBy("race_id").agg(F.collect_set("lap").alias("stop_laps"))
+    return places.join(stop_laps, "race_id").filter(
+        "array_contains(stop_laps, lap + 1) OR array_contains(stop_laps, lap - 1)").drop("stop_laps")
+
+
 def pit_undercuts(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:
     """Attempts to pass the car ahead by stopping before it, and whether they worked.
 
@@ -82,10 +92,11 @@ def pit_undercuts(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:
     """
     known = "raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL"
     keys = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), F.col("lap").cast("bigint").alias("lap")]
-    places = laps.filter(f"{known} AND position IS NOT NULL").groupBy(*keys).agg(F.min("position").cast("bigint").alias("place"))
     own = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     stops = pit_stops.filter(known).select(*keys).distinct().select(
         "*", F.row_number().over(own).alias("number"), F.lag("lap").over(own).alias("before"), F.lead("lap").over(own).alias("next"))
+    places = laps.filter(f"{known} AND position IS NOT NULL").groupBy(*keys).agg(F.min("position").cast("bigint").alias("place"))
+    places = beside_stops(places, stops)
     stopping = stops.join(places.withColumn("lap", F.col("lap") + 1), ["race_id", "driver_id", "lap"]).select(
         "race_id", "driver_id", "lap", "number", "next", (F.col("place") - 1).alias("place"))
     ahead = places.select("race_id", F.col("driver_id").alias("rival_id"), (F.col("lap") + 1).alias("lap"), "place")

@@ -41,3 +41,10 @@ def test_close_battles_move_laps_once(spark, laps):
         battles = lap_charts.close_battles(current_facts(laps, "raceId", distinct=False))
         assert moves(battles) == 1
         assert rows(battles) == [(1, 1, 2, 1, 6, 1, 6, 0)]
+
+
+def test_undercuts_compare_places_beside_stops_only(spark):
+    places = spark.createDataFrame([(1, 5, lap, 1) for lap in range(1, 9)] + [(2, 5, 3, 1)],
+                                   "race_id BIGINT, driver_id BIGINT, lap BIGINT, place BIGINT")
+    stops = spark.createDataFrame([(1, 6, 4)], "race_id BIGINT, driver_id BIGINT, lap BIGINT")
+    assert [(r["race_id"], r["lap"]) for r in lap_charts.beside_stops(places, stops).orderBy("lap").collect()] == [(1, 3), (1, 5)]
