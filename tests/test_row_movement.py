@@ -48,3 +48,10 @@ def test_undercuts_compare_places_beside_stops_only(spark):
                                    "race_id BIGINT, driver_id BIGINT, lap BIGINT, place BIGINT")
     stops = spark.createDataFrame([(1, 6, 4)], "race_id BIGINT, driver_id BIGINT, lap BIGINT")
     assert [(r["race_id"], r["lap"]) for r in lap_charts.beside_stops(places, stops).orderBy("lap").collect()] == [(1, 3), (1, 5)]
+
+
+def test_lap_overtakes_move_laps_once(spark, laps):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        overtakes = analytics.lap_overtakes(current_facts(laps, "raceId", distinct=False))
+        assert moves(overtakes) == 1
+        assert rows(overtakes) == [(1, 1, 0, 0, 0), (1, 2, 0, 0, 0)]
