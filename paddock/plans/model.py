@@ -85,7 +85,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def finish_position_model(spark: SparkSession, results: DataFrame, races: DataFrame, lake: Lake,
                           last_training_season: int = 2020, scored_seasons: tuple[int, int] = (2021, 2023)
                           ) -> DataFrame:
-    rows = feature_rows(results, races)
+    # Training, scoring and the test score each read the rows; they are computed once.
+    stored = lake.path("models", "top10_rows")
+    feature_rows(results, races).select("resultId", "raceId", "driverId", "race_year", "label", *FEATURES).write.parquet(stored)
+    rows = spark.read.parquet(stored)
     path = lake.path("models", "top10")
     train(rows, last_training_season).write().overwrite().save(path)
     # Score with the stored model: it is what later runs use, and unlike the

@@ -55,3 +55,17 @@ def test_lap_overtakes_move_laps_once(spark, laps):
         overtakes = analytics.lap_overtakes(current_facts(laps, "raceId", distinct=False))
         assert moves(overtakes) == 1
         assert rows(overtakes) == [(1, 1, 0, 0, 0), (1, 2, 0, 0, 0)]
+
+
+def test_model_computes_its_rows_once(spark, tmp_path):
+    """Made-up results of three seasons, two of them for training."""
+    races = spark.createDataFrame([(1, 2019, 1, None), (2, 2020, 1, None), (3, 2021, 1, None)],
+                                  "race_id BIGINT, year INT, round INT, date DATE")
+    results = spark.createDataFrame(
+        [(20 * race + car, race, car, car % 5, car, car if car != 9 else 12, 1.0) for race in (1, 2, 3) for car in range(1, 16)],
+        "resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, grid INT, position INT, points FLOAT")
+    lake = Lake(str(tmp_path))
+    scored = model.finish_position_model(spark, results, races, lake)
+    assert scored.count() == 15
+    assert spark.read.parquet(lake.path("models", "top10_rows")).count() == 45
+    assert moves(scored) == 0
