@@ -69,3 +69,12 @@ def test_model_computes_its_rows_once(spark, tmp_path):
     assert scored.count() == 15
     assert spark.read.parquet(lake.path("models", "top10_rows")).count() == 45
     assert moves(scored) == 0
+
+
+def test_circuit_records_join_only_the_fastest_laps(spark, laps):
+    races = spark.createDataFrame([(1, 7, 2020)], "race_id BIGINT, circuitid BIGINT, year INT")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        records = analytics.circuit_lap_records(current_facts(laps, "raceId", distinct=False), races)
+        # Laps by race, races, the few fastest laps by circuit.
+        assert moves(records) == 3
+        assert rows(records) == [(7, 90_001, 1, 1, 2020, lap) for lap in range(1, 7)]
