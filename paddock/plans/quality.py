@@ -62,10 +62,13 @@ REASONS = ("null_key", "unknown_race", "unknown_driver", "duplicate_row")
 
 def flag_rows(rows: DataFrame, race_ids: DataFrame, driver_ids: DataFrame, race_column: str = "raceId",
               driver_column: str = "driverId") -> DataFrame:
-    """Distinct rows with their number of copies and the reasons each is bad."""
-    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    races = race_ids.select(F.col("race_id").alias("_race"), F.lit(True).alias("_known_race")).distinct()
-    drivers = driver_ids.select(F.col("driverId").alias("_driver"), F.lit(True).alias("_known_driver")).distinct()
+    """Distinct rows with their number of copies and the reasons each is bad.
+
+    Rows are laid out by race, which serves both the counting of copies and the lookup of races.
+    """
+    copies = rows.repartition(race_column).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    races = race_ids.select(F.col("race_id").alias("_race")).distinct().withColumn("_known_race", F.lit(True))
+    drivers = driver_ids.select(F.col("driverId").alias("_driver")).distinct().withColumn("_known_driver", F.lit(True))
     flagged = (copies.join(races, copies[race_column] == races["_race"], "left")
                .join(drivers, copies[driver_column] == drivers["_driver"], "left"))
     reasons = F.filter(F.array(

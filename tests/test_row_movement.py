@@ -78,3 +78,13 @@ def test_circuit_records_join_only_the_fastest_laps(spark, laps):
         # Laps by race, races, the few fastest laps by circuit.
         assert moves(records) == 3
         assert rows(records) == [(7, 90_001, 1, 1, 2020, lap) for lap in range(1, 7)]
+
+
+def test_validation_counts_copies_and_finds_races_in_one_move(spark, laps):
+    races, drivers = spark.createDataFrame([(1,)], "race_id BIGINT"), spark.createDataFrame([(1,)], "driverId BIGINT")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        flagged = quality.flag_rows(laps.union(laps), races, drivers)
+        # Rows by race and by driver, known races, known drivers.
+        assert moves(flagged) == 4
+        assert {(r["driverId"], r["_copies"], *r["reasons"]) for r in flagged.collect()} == {
+            (1, 2, "duplicate_row"), (2, 2, "unknown_driver", "duplicate_row")}
