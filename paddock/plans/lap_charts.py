@@ -9,9 +9,19 @@ from paddock.operators.current import current_facts
 from paddock.sources.tables import read_table
 
 
+# Rows that one task sorts.  Sorted rows take many times the room of shuffled ones, which Spark sizes tasks by.
+ROWS_PER_TASK = 1_000_000
+
+
+def by_race(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows laid out by race in tasks small enough to be sorted in memory."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
+    return rows.repartition(tasks, "raceId")
+
+
 def current_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Each race's rows of its latest drop, repeated rows included."""
-    return current_facts(read_table(spark, data_dir, name), "raceId", distinct=False)
+    return current_facts(by_race(read_table(spark, data_dir, name)), "raceId", distinct=False)
 
 
 def race_times(laps: DataFrame) -> DataFrame:

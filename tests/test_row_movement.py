@@ -88,3 +88,11 @@ def test_validation_counts_copies_and_finds_races_in_one_move(spark, laps):
         assert moves(flagged) == 4
         assert {(r["driverId"], r["_copies"], *r["reasons"]) for r in flagged.collect()} == {
             (1, 2, "duplicate_row"), (2, 2, "unknown_driver", "duplicate_row")}
+
+
+def test_laps_are_sorted_in_tasks_of_limited_size(spark, laps):
+    dealt = lap_charts.by_race(laps.union(laps), rows_per_task=5)
+    assert dealt.rdd.getNumPartitions() == 10
+    gaps = lap_charts.lap_gaps(current_facts(dealt, "raceId", distinct=False))
+    assert moves(gaps) == 1
+    assert rows(gaps)[-1] == (1, 2, 6, 540_012, 6, 6)
