@@ -11,6 +11,8 @@ step.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -70,19 +72,29 @@ def rate_period(pdf: pd.DataFrame) -> pd.DataFrame:
                          "races": [counts[i] for i in ids]})
 
 
+def rate_next(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ratings after one more period, whose entries are ``rows``.
+
+    Both joins shuffle.  All ratings go into every period, so broadcasting them would send them through the
+    driver once a period.
+    """
+    prior = state.select("driver_id", F.col("rating").alias("prior_rating"), F.col("races").alias("prior_races"))
+    rated = rows.join(prior.hint("merge"), "driver_id", "left").groupBy("_period").applyInPandas(rate_period, RATING_SCHEMA)
+    untouched = state.join(rows.select("driver_id").hint("merge"), "driver_id", "left_anti")
+    return untouched.unionByName(rated)
+
+
 def elo_ratings(spark: SparkSession, entries: DataFrame, lake: Lake, period_entries: int = PERIOD_ENTRIES) -> DataFrame:
     """Final rating and number of rated races per driver."""
-    entries = materialize(spark, with_periods(materialize(spark, entries, lake), period_entries), lake)
+    entries = with_periods(materialize(spark, entries, lake), period_entries)
+    # A folder per period: each one reads its own entries only.
+    path = lake.path("_periods", uuid.uuid4().hex)
+    entries.repartition("_period").write.partitionBy("_period").parquet(path)
+    entries = spark.read.schema(entries.schema).parquet(path)
     periods = sorted(r[0] for r in entries.select("_period").distinct().collect())
     state = spark.createDataFrame([], RATING_SCHEMA)
     for period in periods:
-        rows = entries.filter(F.col("_period") == period)
-        prior = state.select("driver_id", F.col("rating").alias("prior_rating"),
-                             F.col("races").alias("prior_races"))
-        rows = rows.join(prior, "driver_id", "left")
-        rated = rows.groupBy("_period").applyInPandas(rate_period, RATING_SCHEMA)
-        untouched = state.join(rows.select("driver_id"), "driver_id", "left_anti")
-        state = materialize(spark, untouched.unionByName(rated), lake)
+        state = materialize(spark, rate_next(state, entries.filter(F.col("_period") == period)), lake)
     return state
 
 

@@ -6,7 +6,7 @@ from conftest import rows
 from paddock.lake import Lake
 from paddock.operators.current import current_facts
 from paddock.operators.partitions import session_setting
-from paddock.plans import analytics, lap_charts, model, quality
+from paddock.plans import analytics, lap_charts, model, quality, ratings
 
 
 def moves(df) -> int:
@@ -96,3 +96,12 @@ def test_laps_are_sorted_in_tasks_of_limited_size(spark, laps):
     gaps = lap_charts.lap_gaps(current_facts(dealt, "raceId", distinct=False))
     assert moves(gaps) == 1
     assert rows(gaps)[-1] == (1, 2, 6, 540_012, 6, 6)
+
+
+def test_ratings_are_not_broadcast_in_every_period(spark):
+    state = spark.createDataFrame([(1, 1500.0, 3), (2, 1500.0, 3), (3, 1400.0, 1)], ratings.RATING_SCHEMA)
+    entries = spark.createDataFrame([(9, None, 1, 1, 4), (9, None, 2, 2, 4)],
+                                    "race_id BIGINT, date DATE, driver_id BIGINT, po INT, _period BIGINT")
+    after = ratings.rate_next(state, entries)
+    assert rows(after) == [(1, 1516.0, 4), (2, 1484.0, 4), (3, 1400.0, 1)]
+    assert "BroadcastExchange" not in after._jdf.queryExecution().executedPlan().toString()
