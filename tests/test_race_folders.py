@@ -3,7 +3,7 @@
 from conftest import rows
 from paddock.lake import Lake
 from paddock.operators.partitions import drop_and_append, overwrite_partitions
-from paddock.sinks import ensure_database, write_files
+from paddock.sinks import ensure_database, spread_for_write, write_files
 
 
 def test_race_folders_hold_data_files_only(spark, tmp_path):
@@ -21,3 +21,37 @@ def test_race_folders_hold_data_files_only(spark, tmp_path):
         assert len(list((tmp_path / folder).glob("race_id=*/*.parquet"))) == 6
         assert not list((tmp_path / folder).glob("race_id=*/.*.crc"))
     assert spark.conf.get("fs.file.impl", None) is None
+
+
+def processes_started():
+    with open("/proc/stat") as lines:
+        return next(int(line.split()[1]) for line in lines if line.startswith("processes"))
+
+
+def test_folders_cost_no_process_each(spark, tmp_path):
+    races = 2000
+    batch = spread_for_write(spark.range(races).selectExpr("id AS race_id", "id * 10 AS points"), "race_id")
+    before = processes_started()
+    write_files(batch, str(tmp_path / "files"), "race_id")
+    assert processes_started() - before < races
+    assert spark.read.parquet(str(tmp_path / "files")).selectExpr("count(*)", "sum(points - race_id * 10)").first() == (races, 0)
+
+
+def test_folders_left_by_a_stopped_write_are_replaced(spark, tmp_path):
+    database = ensure_database(spark, Lake(str(tmp_path)), "stopped")
+    batch = spark.range(40).selectExpr("id % 4 AS race_id", "id AS points").repartition(3)
+    for name, replace in (("appended", drop_and_append), ("overwritten", overwrite_partitions)):
+        table = f"{database}.{name}"
+        replace(spark, batch.filter("race_id < 2"), table, "race_id")
+        # Written, but never made known to the catalog.
+        batch.filter("race_id = 2").drop("race_id").write.parquet(str(tmp_path / "stopped.db" / name / "race_id=2"))
+        replace(spark, batch.filter("race_id > 0"), table, "race_id")
+        assert rows(spark.table(table)) == rows(batch.select("points", "race_id"))
+    assert sorted(path.name for path in (tmp_path / "stopped.db").iterdir()) == ["appended", "overwritten"]
+
+
+def test_a_dataset_can_be_made_from_itself(spark, tmp_path):
+    path = str(tmp_path / "files")
+    write_files(spark.range(6).selectExpr("id % 3 AS race_id", "id AS points"), path, "race_id")
+    write_files(spark.read.parquet(path).filter("race_id > 0").selectExpr("race_id", "points + 1 AS points"), path, "race_id")
+    assert rows(spark.read.parquet(path).select("race_id", "points")) == [(1, 2), (1, 5), (2, 3), (2, 6)]
